@@ -164,3 +164,23 @@ def normalise_label(x) -> Column:
 
 def nan_to_null(x) -> Column:
     return F.when(F.isnan(col(x)), F.lit(None).cast("double")).otherwise(col(x))
+
+
+_LOCAL_TS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2}))?$"
+
+
+def parse_local_ts(text, with_seconds: bool) -> Column:
+    """Strict yyyy-MM-ddTHH:mm[:ss] text as a naive timestamp, NULL when it does not parse.
+
+    Built from the parts with `try_make_timestamp_ntz`, so the session time
+    zone never shifts the wall-clock value and impossible dates give NULL.
+    """
+    pattern = _LOCAL_TS.replace("(?::(\\d{2}))?", ":(\\d{2})" if with_seconds else "")
+    t = col(text)
+
+    def part(i):
+        return F.regexp_extract(t, pattern, i).cast("int")
+
+    sec = part(6) if with_seconds else F.lit(0)
+    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), sec.cast("decimal(16,6)"))
+    return F.when(t.rlike(pattern), made)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hearthmeter.operators import events as E
 from hearthmeter.sources import forecasts as FS
+from hearthmeter.session import materialize
 from hearthmeter.sources.tables import Tables
 from hearthmeter.sources.weather import ingest_weather_responses as _ingest_weather
 
@@ -22,8 +23,8 @@ def analysis(spark, folder) -> SimpleNamespace:
     stored = t.stored_forecasts
     steps = FS.read_stored_forecasts(stored)
     latest = FS.latest_readable(stored)
-    series = E.horizon_series(horizon, baseline, steps, latest)
-    events = E.detect_events(series)
+    series = materialize(E.horizon_series(horizon, baseline, steps, latest))
+    events = materialize(E.detect_events(series))
     savings = E.event_savings(events)
     summary = E.savings_summary(series, savings)
     top = E.top_event(events, savings)
@@ -45,12 +46,13 @@ def home_baseline(spark, folder) -> DataFrame:
 
 
 def weather_horizon(spark, folder) -> DataFrame:
-    return analysis(spark, folder).horizon
+    t = Tables(spark, folder)
+    return E.weather_horizon(t.home_profiles, t.weather_responses, _ingest_weather(t.weather_responses))
 
 
 def weather_load_estimate(spark, folder) -> DataFrame:
-    a = analysis(spark, folder)
-    return E.weather_load_estimate(a.horizon, a.baseline)
+    t = Tables(spark, folder)
+    return E.weather_load_estimate(weather_horizon(spark, folder), E.home_baseline(t.home_profiles))
 
 
 def horizon_series(spark, folder) -> DataFrame:

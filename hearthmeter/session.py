@@ -47,3 +47,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Zip this package into the shared folder and add it to the executors' Python path.
+
+    Only the pandas UDFs (label case folding, the per-model ridge solve) run
+    Python on executors; they import this package there. On a cluster the
+    usual route is `spark-submit --py-files`; this helper does the same for a
+    session that is already running. Returns the zip's path.
+    """
+    import os
+    import shutil
+
+    root = new_run_dir(spark, "pkg")
+    os.makedirs(root, exist_ok=True)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = shutil.make_archive(f"{root}/hearthmeter", "zip", os.path.dirname(pkg_dir), "hearthmeter")
+    spark.sparkContext.addPyFile(base)
+    return base
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by a reliable checkpoint in the shared folder.
+
+    Used at the boundaries of multi-stage jobs (model-ready rows, encoded
+    vectors, per-home horizons) so later stages read a stored table instead of
+    re-deriving it in every branch of the plan. A lost executor then costs a
+    re-read of the checkpoint, not a recomputation of the whole lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -151,10 +151,19 @@ def appliance_category(name) -> Column:
     return F.when(col(name).isNull(), F.lit(None).cast("string")).otherwise(expr)
 
 
-@F.pandas_udf(StringType())
-def casefold(s: pd.Series) -> pd.Series:
-    """Full Unicode case folding ('ẞ' and 'ß' become 'ss')."""
-    return s.str.casefold()
+def _casefold_udf():
+    """Full Unicode case folding ('ẞ' and 'ß' become 'ss') as an Arrow-batched UDF.
+
+    Built inside a function so the worker receives the code itself and never
+    has to import this package.
+    """
+    def fold(s: pd.Series) -> pd.Series:
+        return s.str.casefold()
+
+    return F.pandas_udf(fold, StringType())
+
+
+casefold = _casefold_udf()
 
 
 def normalise_label(x) -> Column:

@@ -99,34 +99,39 @@ def encode_features(vectors: DataFrame) -> DataFrame:
     return vectors.select("row_id", "home_id", F.inline("x")).select("row_id", "home_id", "feature", "value")
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Centred ridge normal equations for one model; the intercept is not penalised."""
-    mk = pdf["mk"].iloc[0]
-    n = float(pdf.loc[pdf["kind"] == "n", "val"].iloc[0])
-    sy = float(pdf.loc[pdf["kind"] == "y", "val"].iloc[0])
-    xs = pdf[pdf["kind"] == "x"]
-    feats = sorted(set(NUMERIC) | set(xs["fi"]))
-    idx = {f: i for i, f in enumerate(feats)}
-    k = len(feats)
-    sx = np.zeros(k)
-    sxy = np.zeros(k)
-    g = np.zeros((k, k))
-    for fi, v in zip(xs["fi"], xs["val"]):
-        sx[idx[fi]] = v
-    xy = pdf[pdf["kind"] == "xy"]
-    for fi, v in zip(xy["fi"], xy["val"]):
-        sxy[idx[fi]] = v
-    xx = pdf[pdf["kind"] == "xx"]
-    for fi, fj, v in zip(xx["fi"], xx["fj"], xx["val"]):
-        g[idx[fi], idx[fj]] = v
-    mx = sx / n
-    my = sy / n
-    cxx = g - n * np.outer(mx, mx)
-    cxy = sxy - n * mx * my
-    w = np.linalg.solve(cxx + C.RIDGE_ALPHA * np.eye(k), cxy)
-    b = my - mx @ w
-    return pd.DataFrame({"mk": [mk] * (k + 1), "feature": feats + [C.INTERCEPT],
-                         "weight": list(w) + [b]})
+def _make_solver(numeric: tuple, alpha: float, intercept: str):
+    """The per-model solve, built as a closure so workers receive it by value."""
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Centred ridge normal equations for one model; the intercept is not penalised."""
+        mk = pdf["mk"].iloc[0]
+        n = float(pdf.loc[pdf["kind"] == "n", "val"].iloc[0])
+        sy = float(pdf.loc[pdf["kind"] == "y", "val"].iloc[0])
+        xs = pdf[pdf["kind"] == "x"]
+        feats = sorted(set(numeric) | set(xs["fi"]))
+        idx = {f: i for i, f in enumerate(feats)}
+        k = len(feats)
+        sx = np.zeros(k)
+        sxy = np.zeros(k)
+        g = np.zeros((k, k))
+        for fi, v in zip(xs["fi"], xs["val"]):
+            sx[idx[fi]] = v
+        xy = pdf[pdf["kind"] == "xy"]
+        for fi, v in zip(xy["fi"], xy["val"]):
+            sxy[idx[fi]] = v
+        xx = pdf[pdf["kind"] == "xx"]
+        for fi, fj, v in zip(xx["fi"], xx["fj"], xx["val"]):
+            g[idx[fi], idx[fj]] = v
+        mx = sx / n
+        my = sy / n
+        cxx = g - n * np.outer(mx, mx)
+        cxy = sxy - n * mx * my
+        w = np.linalg.solve(cxx + alpha * np.eye(k), cxy)
+        b = my - mx @ w
+        return pd.DataFrame({"mk": [mk] * (k + 1), "feature": feats + [intercept],
+                             "weight": list(w) + [b]})
+
+    return solve
 
 
 def fit(vectors: DataFrame) -> DataFrame:
@@ -149,7 +154,8 @@ def fit(vectors: DataFrame) -> DataFrame:
                                      F.col("n").alias("val")))
              .unionByName(tot.select("mk", F.lit("y").alias("kind"), none.alias("fi"), none.alias("fj"),
                                      F.col("sy").alias("val"))))
-    return parts.groupBy("mk").applyInPandas(_solve, "mk bigint, feature string, weight double")
+    solver = _make_solver(tuple(NUMERIC), float(C.RIDGE_ALPHA), C.INTERCEPT)
+    return parts.groupBy("mk").applyInPandas(solver, "mk bigint, feature string, weight double")
 
 
 def coefficients(weights: DataFrame, stats: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     (or by the caller in tests); a machine-local fallback would break on a
     cluster, so none is invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # fresh folder serves, and is remembered for the session.
+        root = tempfile.mkdtemp(prefix="hearthmeter-")
+        spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
@@ -49,25 +54,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_package(spark: SparkSession) -> str:
-    """Zip this package into the shared folder and add it to the executors' Python path.
-
-    Only the pandas UDFs (label case folding, the per-model ridge solve) run
-    Python on executors; they import this package there. On a cluster the
-    usual route is `spark-submit --py-files`; this helper does the same for a
-    session that is already running. Returns the zip's path.
-    """
-    import os
-    import shutil
-
-    root = new_run_dir(spark, "pkg")
-    os.makedirs(root, exist_ok=True)
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = shutil.make_archive(f"{root}/hearthmeter", "zip", os.path.dirname(pkg_dir), "hearthmeter")
-    spark.sparkContext.addPyFile(base)
-    return base
-
-
 def materialize(df):
     """Cut a DataFrame's lineage by a reliable checkpoint in the shared folder.
 

@@ -1,0 +1,53 @@
+"""Partitioned Parquet tables updated by streaming micro-batches.
+
+An upsert rewrites whole partitions: the new content of the touched
+partitions is first written to a staging folder for the batch, then swapped
+in with dynamic partition overwrite, which replaces only the partitions
+present in the data. Replaying a batch after a failure writes the same
+partitions with the same content, so a restart neither loses nor repeats
+rows.
+
+A partition that must become empty is written with a single tombstone row
+(all key columns NULL); readers drop tombstones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def overwrite_partitions(df: DataFrame, table: str, partition_col: str, staging: str) -> None:
+    """Replace the partitions present in df, leaving every other partition untouched."""
+    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table))
+
+
+def with_tombstones(df: DataFrame, touched: DataFrame, partition_col: str) -> DataFrame:
+    """Add one all-NULL row for every touched partition that has no rows left."""
+    empty = touched.join(df.select(partition_col).distinct(), partition_col, "left_anti")
+    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != partition_col]
+    return df.unionByName(empty.select(*fill, partition_col))

@@ -170,7 +170,7 @@ def backtest_usage_forecast_7d(cur: DataFrame, homes: DataFrame,
     origins = F.sequence(F.greatest(F.date_add("day", 1), first_d), last_d)
     prefix = days.where(F.col("day") < last_d).withColumn("origin", F.explode(origins))
     keys = ("home_id", "origin")
-    tariffs = prefix.groupBy(*keys).agg((F.sum("t_sum") / F.sum("t_cnt")).alias("tariff"))
+    tariffs = prefix.groupBy(*keys).agg(F.try_divide(F.sum("t_sum"), F.sum("t_cnt")).alias("tariff"))
     spine = homes.select("home_id", F.explode(F.sequence(first_d, last_d)).alias("origin"))
     fc = seasonal_forecast(prefix.select(*keys, "day", "kwh"), tariffs, spine, F.col("origin"), keys)
     actual = days.select("home_id", "day", F.col("kwh").alias("actual_kwh"))

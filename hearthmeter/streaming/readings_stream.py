@@ -77,7 +77,10 @@ class CurrentReadingsUpsert:
         existing = read_or_empty(spark, self.current_path(), schema)
         older = existing.join(batch.select("reading_id"), "reading_id", "left_semi").select(PART)
         touched = batch.select(PART).union(older).distinct()
+        # The days touched are bounded by the calendar, not by the data; fixing
+        # them as a list keeps later steps from re-reading files replaced below.
         days = [r[PART] for r in touched.collect()]
+        touched = spark.createDataFrame([(d,) for d in days], f"{PART} string")
         before = existing.where(F.col(PART).isin(days))
         merged = merge_reading_corrections(before.drop(PART).unionByName(batch.drop(PART))) \
             .withColumn(PART, _pday())

@@ -14,7 +14,7 @@ from hearthmeter import config as C
 from hearthmeter.functions.exprs import parse_local_ts
 from hearthmeter.operators import ridge as RG
 from hearthmeter.plans.training_jobs import training
-from hearthmeter.session import new_run_dir
+from hearthmeter.session import materialize, new_run_dir
 from hearthmeter.sources import forecasts as FS
 from hearthmeter.sources import readings as R
 from hearthmeter.sources import uploads as U
@@ -26,7 +26,7 @@ FORECAST_FILE_SCHEMA = "home_id bigint, forecast array<struct<timestamp:string,p
 def ingest_upload_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse uploaded files; write accepted rows by reading date and a quarantine; return the rows."""
     out = out_dir or new_run_dir(spark, "uploads")
-    parsed = U.parse_upload_lines(Tables(spark, folder).upload_lines)
+    parsed = materialize(U.parse_upload_lines(Tables(spark, folder).upload_lines))
     U.write_upload_tables(parsed, f"{out}/readings", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/readings").select(*U.OUTPUT)
 

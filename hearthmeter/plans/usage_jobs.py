@@ -10,8 +10,15 @@ from hearthmeter.sources import readings as R
 from hearthmeter.sources.tables import Tables
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    return R.current_readings(Tables(spark, folder).meter_readings)
+def current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Current readings of a folder, carrying only the named columns (all if none)."""
+    return R.current_readings(Tables(spark, folder).meter_readings, columns or None)
+
+
+# Reading columns each family of jobs uses.
+DAY_COLS = ("ts", "kwh", "tariff")
+POWER_COLS = ("ts", "voltage_v", "current_a", "kwh")
+WEATHER_COLS = ("ts", "outdoor_c", "indoor_c")
 
 
 def homes(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,52 +39,53 @@ def energy_api_rows(spark, folder, home_id=None, appliance=None) -> DataFrame:
 
 
 def reporting_day(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return usage.reporting_day(current(spark, folder), as_of)
+    return usage.reporting_day(current(spark, folder, *DAY_COLS), as_of)
 
 
 def today_stats(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return usage.today_stats(current(spark, folder), homes(spark, folder), as_of)
+    return usage.today_stats(current(spark, folder, *DAY_COLS), homes(spark, folder), as_of)
 
 
 def current_power(spark, folder) -> DataFrame:
-    return usage.current_power(current(spark, folder), homes(spark, folder))
+    return usage.current_power(current(spark, folder, *POWER_COLS), homes(spark, folder))
 
 
 def hourly_usage_24h(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return usage.hourly_usage_24h(current(spark, folder), as_of)
+    return usage.hourly_usage_24h(current(spark, folder, "ts", "kwh"), as_of)
 
 
 def daily_load_profile(spark, folder, day=None) -> DataFrame:
-    return usage.daily_load_profile(current(spark, folder), day)
+    return usage.daily_load_profile(current(spark, folder, "ts", "kwh"), day)
 
 
 def evening_metrics(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return usage.evening_metrics(current(spark, folder), homes(spark, folder), as_of)
+    return usage.evening_metrics(current(spark, folder, "ts", "kwh"), homes(spark, folder), as_of)
 
 
 def latest_weather(spark, folder) -> DataFrame:
-    return usage.latest_weather(current(spark, folder))
+    return usage.latest_weather(current(spark, folder, *WEATHER_COLS))
 
 
 def home_location(spark, folder) -> DataFrame:
-    return usage.home_location(current(spark, folder), homes(spark, folder))
+    return usage.home_location(current(spark, folder, "ts", "city", "region"), homes(spark, folder))
 
 
 def daily_totals(spark, folder) -> DataFrame:
-    return usage.daily_totals(current(spark, folder))
+    return usage.daily_totals(current(spark, folder, *DAY_COLS))
 
 
 def home_catalog(spark, folder) -> DataFrame:
-    return usage.home_catalog(current(spark, folder))
+    return usage.home_catalog(current(spark, folder, "city"))
 
 
 def tariff_periods(spark, folder) -> DataFrame:
-    return usage.tariff_periods(current(spark, folder))
+    return usage.tariff_periods(current(spark, folder, "ts", "kwh"))
 
 
 def peak_cost_share(spark, folder) -> DataFrame:
-    return usage.peak_cost_share(current(spark, folder), homes(spark, folder))
+    return usage.peak_cost_share(current(spark, folder, *DAY_COLS), homes(spark, folder))
 
 
 def dashboard_summary(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return usage.dashboard_summary(current(spark, folder), homes(spark, folder), as_of)
+    return usage.dashboard_summary(current(spark, folder, *DAY_COLS, *POWER_COLS, *WEATHER_COLS),
+                                   homes(spark, folder), as_of)

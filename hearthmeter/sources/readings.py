@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmeter.functions.exprs import blank_to_null
+from hearthmeter.functions.exprs import blank_to_null, strip_ws
 
 READING_COLUMNS = (
     "reading_id", "home_id", "ts", "appliance", "kwh", "tariff", "tou_period",
@@ -20,14 +20,20 @@ READING_COLUMNS = (
 )
 
 
-def merge_reading_corrections(deliveries: DataFrame) -> DataFrame:
+def merge_reading_corrections(deliveries: DataFrame, columns=None) -> DataFrame:
     """One row per reading_id: the delivered version with the latest received_at.
 
     Copies share reading_id and received_at and are identical, so the choice is
     unique; the result does not depend on delivery order or batching, and
-    merging the same rows again changes nothing.
+    merging the same rows again changes nothing. The merge is an aggregate, so
+    even a reading delivered a huge number of times is combined map-side.
+
+    `columns` limits the value columns carried through the merge; the scan and
+    the shuffle then hold only those, since Spark cannot prune fields inside
+    the aggregated struct on its own.
     """
-    others = [c for c in READING_COLUMNS if c != "reading_id"]
+    wanted = READING_COLUMNS if columns is None else tuple(columns)
+    others = [c for c in READING_COLUMNS if c != "reading_id" and c in wanted]
     return (deliveries.groupBy("reading_id")
             .agg(F.max_by(F.struct(*others), "received_at").alias("r"))
             .select("reading_id", *[F.col(f"r.{c}").alias(c) for c in others]))
@@ -35,15 +41,22 @@ def merge_reading_corrections(deliveries: DataFrame) -> DataFrame:
 
 def tidy_readings(readings: DataFrame) -> DataFrame:
     """Trim appliance, city and region (blank becomes NULL)."""
-    return (readings
-            .withColumn("appliance", blank_to_null("appliance"))
-            .withColumn("city", blank_to_null("city"))
-            .withColumn("region", blank_to_null("region")))
+    for c in ("appliance", "city", "region"):
+        if c in readings.columns:
+            readings = readings.withColumn(c, blank_to_null(c))
+    return readings
+
 
+def current_readings(deliveries: DataFrame, columns=None) -> DataFrame:
+    """Current readings: merged, with a home, and with tidy text columns.
 
-def current_readings(deliveries: DataFrame) -> DataFrame:
-    """Current readings: merged, with a home, and with tidy text columns."""
-    return tidy_readings(merge_reading_corrections(deliveries).where(F.col("home_id").isNotNull()))
+    Pass `columns` to carry only the columns a job reads (home_id and
+    reading_id are always kept).
+    """
+    if columns is not None:
+        columns = {"home_id", *columns}
+    merged = merge_reading_corrections(deliveries, columns)
+    return tidy_readings(merged.where(F.col("home_id").isNotNull()))
 
 
 def dated(readings: DataFrame) -> DataFrame:
@@ -77,6 +90,9 @@ def write_validated(validated: DataFrame, accepted_path: str, quarantine_path: s
      .write.mode("overwrite").parquet(quarantine_path))
 
 
+API_COLUMNS = ("home_id", "ts", "appliance", "kwh", "tou_period", "tariff", "outdoor_c", "indoor_c")
+
+
 def energy_api_rows(deliveries: DataFrame, home_id: int | None = None,
                     appliance: str | None = None) -> DataFrame:
     """Reading rows shaped for the dashboard's energy API.
@@ -84,8 +100,7 @@ def energy_api_rows(deliveries: DataFrame, home_id: int | None = None,
     Optional filters: equality on home, and on the trimmed appliance label
     (case-sensitive). Text fields are trimmed; missing numbers become 0.
     """
-    from hearthmeter.functions.exprs import strip_ws
-    rows = merge_reading_corrections(deliveries)
+    rows = merge_reading_corrections(deliveries, API_COLUMNS)
     if home_id is not None:
         rows = rows.where(F.col("home_id") == F.lit(home_id))
     label = F.coalesce(strip_ws("appliance"), F.lit(""))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -193,3 +193,21 @@ def parse_local_ts(text, with_seconds: bool) -> Column:
     sec = part(6) if with_seconds else F.lit(0)
     made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), sec.cast("decimal(16,6)"))
     return F.when(t.rlike(pattern), made)
+
+
+def exact_median(histogram, keys, value: str = "value", count: str = "cnt"):
+    """Exact median per key from a histogram of (keys, value, count) rows.
+
+    Cumulative counts over the distinct values locate the middle rank(s), so
+    no aggregation buffer ever holds all values of a key; the mean of the two
+    middle values is taken for an even total.
+    """
+    keys = list(keys)
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    h = (histogram.withColumn("_cum", F.sum(count).over(running))
+         .withColumn("_n", F.sum(count).over(Window.partitionBy(*keys))))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    return h.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("_cum") >= lo, F.col(value))) +
+          F.min(F.when(F.col("_cum") >= hi, F.col(value)))) / F.lit(2.0)).alias("median"))

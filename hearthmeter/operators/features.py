@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.functions.exprs import seconds_between, weekday0
+from hearthmeter.functions.exprs import exact_median, seconds_between, weekday0
 
 SERIES_COLUMNS = (
     "row_id", "home_id", "ts", "kwh", "temp_out_c", "humidity", "baseline_kwh_per_hour",
@@ -122,7 +122,11 @@ def sampling_cadence(table: DataFrame) -> DataFrame:
     """Forecast step (median gap in seconds, else 1 h) and the steps covering 48 hours."""
     w = Window.partitionBy("home_id").orderBy("pos")
     gaps = table.select("home_id", seconds_between("ts", F.lag("ts").over(w)).alias("gap"))
-    agg = gaps.groupBy("home_id").agg(F.median("gap").alias("m"), F.count("gap").alias("g"))
+    hist = gaps.where(F.col("gap").isNotNull()).groupBy("home_id", "gap").agg(F.count(F.lit(1)).alias("cnt"))
+    agg = (table.select("home_id").distinct()
+           .join(exact_median(hist, ["home_id"], "gap").withColumnRenamed("median", "m"), "home_id", "left")
+           .join(hist.groupBy("home_id").agg(F.sum("cnt").alias("g")), "home_id", "left")
+           .fillna(0, ["g"]))
     step = F.when((F.col("g") > 0) & (F.col("m") > 0), F.col("m")).otherwise(F.lit(C.DEFAULT_STEP_SECONDS))
     steps = F.floor(F.lit(float(C.FORECAST_HORIZON_SECONDS)) / step).cast("int")
     return agg.select("home_id", step.alias("step_seconds"),

@@ -224,19 +224,20 @@ def test_weather_horizon(spark, folder):
     assert got == want
 
 
-def test_usage_forecast_7d(spark, folder):
-    cur = current(folder)
+def forecast_7d(cur, homes, as_of, restrict=False):
+    """Seven-day usage forecast per home, from its definition; restrict keeps ts < as_of only."""
+    today = as_of.date()
+    if restrict:
+        cur = cur[cur.ts.notna() & (cur.ts < as_of)]
     dated_rows = cur[cur.ts.notna()].copy()
     dated_rows["day"] = dated_rows.ts.dt.date
-    daily = dated_rows.groupby(["home_id", "day"]).kwh.sum(min_count=0).fillna(0.0)
-    today = AS_OF.date()
+    daily = {home: g.groupby("day").kwh.sum(min_count=0).fillna(0.0) for home, g in dated_rows.groupby("home_id")}
     want = {}
-    for home in table(folder, "home_profiles").home_id:
+    for home in homes:
         tariffs = cur[cur.home_id == home].tariff.dropna()
         tariff = tariffs.mean() if len(tariffs) else 0.0
         tariff = C.FALLBACK_TARIFF if (not tariffs.size or tariff == 0) else tariff
-        d = daily[daily.index.get_level_values(0) == home] if len(daily) else daily
-        d = pd.Series(d.values, index=[i[1] for i in d.index]) if len(d) else pd.Series(dtype=float)
+        d = daily.get(home, pd.Series(dtype=float))
         for i in range(1, 8):
             day = today + dt.timedelta(days=i)
             if d.empty:
@@ -256,6 +257,11 @@ def test_usage_forecast_7d(spark, folder):
             s = float(same.mean()) if len(same) else m
             kwh = max(0.0, r(s + intercept + slope * (n + i) - m, 2))
             want[(int(home), i)] = (kwh, r(kwh * tariff, 2), r(kwh * 0.45, 2))
+    return want
+
+
+def test_usage_forecast_7d(spark, folder):
+    want = forecast_7d(current(folder), table(folder, "home_profiles").home_id, AS_OF)
     got = {(x.home_id, x.day_index): (x.kwh, x.cost_usd, x.co2_kg)
            for x in seasonal_jobs.usage_forecast_7d(spark, folder).collect()}
     assert got.keys() == want.keys()
@@ -263,6 +269,25 @@ def test_usage_forecast_7d(spark, folder):
         assert got[k] == pytest.approx(v, abs=0.0100001), k
 
 
+def test_backtest_usage_forecast_7d(spark, folder):
+    cur = current(folder)
+    homes = table(folder, "home_profiles").home_id
+    dated_rows = cur[cur.ts.notna()]
+    actual = dated_rows.groupby(["home_id", dated_rows.ts.dt.date]).kwh.sum(min_count=0).fillna(0.0).to_dict()
+    got = {(x.home_id, x.origin, x.day_index): (x.forecast_kwh, x.actual_kwh)
+           for x in seasonal_jobs.backtest_usage_forecast_7d(spark, folder, "2024-11-29", "2024-12-02").collect()}
+    want = {}
+    for o in pd.date_range("2024-11-29", "2024-12-02"):
+        fc = forecast_7d(cur, homes, o, restrict=True)
+        for (home, i), (kwh, _, _) in fc.items():
+            day = (o + pd.Timedelta(days=i)).date()
+            want[(home, o.date(), i)] = (kwh, actual.get((home, day), 0.0))
+    assert got.keys() == want.keys()
+    for k, (f, a) in want.items():
+        assert got[k][0] == pytest.approx(f, abs=0.0100001), k
+        assert got[k][1] == pytest.approx(a, abs=1e-9), k
+
+
 def test_approx_usage_percentiles_rank_bound(spark, folder):
     daily = {}
     for x in seasonal_jobs.daily_usage(spark, folder).collect():
@@ -275,3 +300,50 @@ def test_approx_usage_percentiles_rank_bound(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_device_stats(spark, folder):
+    cur = current(folder)
+    rows = cur[cur.appliance.notna()].copy()
+    rows["label"] = rows.appliance.map(lambda a: a.strip(WS).casefold())
+    dated_rows = rows[rows.ts.notna()]
+    want = {}
+    for x in table(folder, "appliance_lookups").itertuples(index=False):
+        cands = set(rows[rows.home_id == x.home_id].label)
+        matched, tier = set(), "none"
+        if x.request is not None:
+            req = x.request.strip(WS).casefold()
+            exact = {c for c in cands if c == req}
+            contains = {c for c in cands if req in c}
+            if exact:
+                matched, tier = exact, "exact"
+            elif contains:
+                matched, tier = contains, "contains"
+            elif cands:
+                sim, best = max((1 - _lev(req, c) / max(len(req), len(c)), c) for c in cands)
+                if sim >= 0.6:
+                    matched, tier = {best}, "fuzzy"
+        g = dated_rows[(dated_rows.home_id == x.home_id) & dated_rows.label.isin(matched)]
+        if g.empty:
+            want[int(x.lookup_id)] = (x.request, 0.0, 0.0, 0.0, None, tier)
+            continue
+        g = g.sort_values(["ts", "reading_id"])
+        last = g.ts.max()
+        day = g[g.ts.dt.date == last.date()].kwh.sum()
+        month = g[(g.ts.dt.year == last.year) & (g.ts.dt.month == last.month)].kwh.sum()
+        gaps = g.ts.diff().dt.total_seconds().dropna().to_numpy() / 3600.0
+        runtime = r(int((g.kwh > 0.01).sum()) * (float(np.median(gaps)) if len(gaps) else 0.0), 2)
+        w = g[(g.ts >= last - pd.Timedelta(days=30)) & g.kwh.notna()]
+        peak = None
+        if not w.empty:
+            means = w.groupby(w.ts.dt.hour).kwh.mean().map(lambda v: r(v, 9))
+            h = int(min(k for k, v in means.items() if v == means.max()))
+            peak = f"{h:02d}:00–{(h + 1) % 24:02d}:00"
+        label = g.sort_values("reading_id").appliance.iloc[0]
+        want[int(x.lookup_id)] = (label, r(day, 3), r(month, 3), runtime, peak, tier)
+    got = {x.lookup_id: (x.appliance_type, x.daily_kwh, x.monthly_kwh, x.avg_runtime_hours, x.peak_hour, x.match_tier)
+           for x in device_jobs.device_stats(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][0] == v[0] and got[k][4:] == v[4:], (k, got[k], v)
+        assert got[k][1:4] == pytest.approx(v[1:4], abs=1e-9), (k, got[k], v)

@@ -84,7 +84,7 @@ def validate_readings(deliveries: DataFrame, homes: DataFrame) -> DataFrame:
 def write_validated(validated: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write accepted rows partitioned by day, and rejected rows with their reason."""
     (validated.where("accepted").drop("accepted", "reason")
-     .withColumn("day", F.to_date("ts"))
+     .withColumn("day", F.to_date("ts")).hint("rebalance", "day")
      .write.mode("overwrite").partitionBy("day").parquet(accepted_path))
     (validated.where(~F.col("accepted")).drop("accepted")
      .write.mode("overwrite").parquet(quarantine_path))

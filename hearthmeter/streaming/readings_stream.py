@@ -92,7 +92,7 @@ class CurrentReadingsUpsert:
         for name, (fn, time_col) in self.results.items():
             rows = fn(fresh.drop(PART)).withColumn(PART, F.col(time_col).cast("date").cast("string"))
             rows = with_tombstones(rows, touched.where(F.col(PART) != NO_DAY), PART)
-            overwrite_partitions(rows, self.result_path(name), PART, f"{stage}/{name}")
+            overwrite_partitions(rows, self.result_path(name), PART, None)
 
 
 def read_result(spark, path: str, key: str) -> DataFrame:

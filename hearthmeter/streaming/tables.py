@@ -38,11 +38,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def overwrite_partitions(df: DataFrame, table: str, partition_col: str, staging: str) -> None:
-    """Replace the partitions present in df, leaving every other partition untouched."""
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, table: str, partition_col: str, staging: str | None) -> None:
+    """Replace the partitions present in df, leaving every other partition untouched.
+
+    When df is computed from the table itself, it goes through `staging`
+    first, since a table cannot be overwritten while it is being read. The
+    rebalance hint groups each partition's rows into few files, while
+    adaptive execution still splits an oversized partition by size.
+    """
+    out = df.hint("rebalance", partition_col)
+    if staging is not None:
+        out.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        out = df.sparkSession.read.schema(df.schema).parquet(staging)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
 
 

@@ -20,7 +20,6 @@ def training(spark, folder) -> SimpleNamespace:
     checks = materialize(FE.training_checks(series, table))
     rows = RG.ok_rows(table, checks)
     stats, levels = RG.train_statistics(rows)
-    stats, levels = materialize(stats), materialize(levels)
     vectors = materialize(RG.encoded_vectors(rows, stats, levels))
     coef = materialize(RG.coefficients(RG.fit(vectors), stats))
     cadence = FE.sampling_cadence(table)

@@ -81,9 +81,14 @@ def encoded_vectors(rows: DataFrame, stats: DataFrame, levels: DataFrame, pooled
     level seen in training appears with 1 or 0, so unseen levels encode as all
     zeros.
     """
-    r = _with_model_key(rows, pooled).join(_wide_stats(stats), "mk")
-    numeric = _numeric_entries({f: (F.col(f"m_{f}"), F.col(f"s_{f}")) for f in NUMERIC})
+    wide = _wide_stats(stats)
     lv = levels.groupBy("mk").agg(F.collect_list(F.struct("source_column", "level", "feature")).alias("lv"))
+    if pooled:
+        # One model key: the statistics are a single row, so every row would
+        # meet them in one task of a shuffle join; a one-row broadcast avoids it.
+        wide, lv = F.broadcast(wide), F.broadcast(lv)
+    r = _with_model_key(rows, pooled).join(wide, "mk")
+    numeric = _numeric_entries({f: (F.col(f"m_{f}"), F.col(f"s_{f}")) for f in NUMERIC})
     r = r.join(lv, "mk", "left")
     current = F.map_from_arrays(F.array(*[F.lit(c) for c in CATEGORICAL]),
                                 F.array(*[F.col(c) for c in CATEGORICAL]))

@@ -1,9 +1,13 @@
 """Training series and model-ready features.
 
-A training series is ordered per home by (ts, row_id). Rolling means, lags
-and the next-sample label are row-framed windows over that order, computed
-in a single pass; each home's series is bounded by its sampling cadence over
-the history, so a home's window partition stays small.
+A training series is ordered per home by (ts, row_id). Nothing here sorts a
+whole home in one task, so a home with a huge series still spreads out:
+
+- positions are ranked within (home, day) and shifted by the counts of the
+  home's earlier days, taken from a small per-home table of day counts;
+- row-framed windows (lags, the next value, rolling means) run per (home,
+  block of BLOCK positions), with the few rows before and after each block
+  copied in as halo rows so frames that cross a block edge stay exact.
 """
 
 from __future__ import annotations
@@ -20,16 +24,58 @@ SERIES_COLUMNS = (
 )
 
 
+# Rows per window block; a block's frames reach at most HALO_BACK rows back
+# and HALO_FORWARD rows ahead.
+BLOCK = 4096
+HALO_BACK = 11
+HALO_FORWARD = 1
+
+
+def dense_position(df: DataFrame, group, order, name: str, count_name: str) -> DataFrame:
+    """0-based position of each row within its home in `order`, and the home's row count.
+
+    `group` splits a home into ordered pieces (a day, a block of positions)
+    whose order agrees with `order`; rows are ranked within a piece and
+    shifted by the sizes of the home's earlier pieces.
+    """
+    piece = df.withColumn("_piece", group)
+    local = piece.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("home_id", "_piece").orderBy(*order)) - 1)
+    sizes = piece.groupBy("home_id", "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("home_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+             .withColumn(count_name, F.sum("_size").over(Window.partitionBy("home_id"))))
+    return (local.join(sizes, ["home_id", "_piece"])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_piece", "_local", "_size", "_offset"))
+
+
+def framed(df: DataFrame, seq: str, columns) -> DataFrame:
+    """Add row-framed window columns over `seq` within each home, block by block.
+
+    `columns` maps a name to a function of the window spec (partitioned and
+    ordered for the block); frames may reach HALO_BACK rows back and
+    HALO_FORWARD rows ahead.
+    """
+    if BLOCK <= HALO_BACK:
+        raise ValueError("BLOCK must exceed HALO_BACK so halos come from one neighbouring block")
+    blk = F.floor(F.col(seq) / BLOCK)
+    offset = F.pmod(F.col(seq), F.lit(BLOCK))
+    own = df.withColumn("_blk", blk).withColumn("_halo", F.lit(False))
+    back = (df.where(offset >= BLOCK - HALO_BACK).withColumn("_blk", blk + 1)
+            .withColumn("_halo", F.lit(True)))
+    ahead = (df.where((offset < HALO_FORWARD) & (F.col(seq) >= BLOCK)).withColumn("_blk", blk - 1)
+             .withColumn("_halo", F.lit(True)))
+    w = Window.partitionBy("home_id", "_blk").orderBy(seq)
+    out = own.unionByName(back).unionByName(ahead)
+    out = out.select("*", *[fn(w).alias(name) for name, fn in columns.items()])
+    return out.where(~F.col("_halo")).drop("_blk", "_halo")
+
+
 def ingest_training_series(history: DataFrame) -> DataFrame:
     """Rows with a time and kWh, numbered per home in time order (seq from 0)."""
     rows = history.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull()).select(*SERIES_COLUMNS)
-    w = Window.partitionBy("home_id").orderBy("ts", "row_id")
-    return (rows.withColumn("seq", (F.row_number().over(w) - 1).cast("int"))
-            .withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("home_id"))))
-
-
-def _by_seq():
-    return Window.partitionBy("home_id").orderBy("seq")
+    return dense_position(rows, F.to_date("ts"), ["ts", "row_id"], "seq", "n_rows")
 
 
 def calendar_columns(ts="ts"):
@@ -43,26 +89,27 @@ def calendar_features(series: DataFrame) -> DataFrame:
     return series.select("row_id", "home_id", *calendar_columns())
 
 
-def _rolling_columns():
-    w = _by_seq()
-    return [F.avg("kwh").over(w.rowsBetween(-2, 0)).alias("ma3"),
-            F.avg("kwh").over(w.rowsBetween(-11, 0)).alias("ma12")]
-
-
-def _lag_columns():
-    w = _by_seq()
-    return [F.lag("kwh", 1).over(w).alias("lag1"), F.lag("kwh", 2).over(w).alias("lag2"),
-            F.lead("kwh", 1).over(w).alias("kwh_next")]
+ROLLING = {
+    "ma3": lambda w: F.avg("kwh").over(w.rowsBetween(-2, 0)),
+    "ma12": lambda w: F.avg("kwh").over(w.rowsBetween(-HALO_BACK, 0)),
+}
+LAGS = {
+    "lag1": lambda w: F.lag("kwh", 1).over(w),
+    "lag2": lambda w: F.lag("kwh", 2).over(w),
+    "kwh_next": lambda w: F.lead("kwh", HALO_FORWARD).over(w),
+}
 
 
 def rolling_means(series: DataFrame) -> DataFrame:
     """Trailing 3- and 12-sample mean kWh, the sample included."""
-    return series.select("row_id", "home_id", *_rolling_columns())
+    return framed(series.select("row_id", "home_id", "seq", "kwh"), "seq", ROLLING).select(
+        "row_id", "home_id", "ma3", "ma12")
 
 
 def lags_and_target(series: DataFrame) -> DataFrame:
     """kWh one and two samples back, and the next sample's kWh (the label)."""
-    return series.select("row_id", "home_id", *_lag_columns())
+    return framed(series.select("row_id", "home_id", "seq", "kwh"), "seq", LAGS).select(
+        "row_id", "home_id", "lag1", "lag2", "kwh_next")
 
 
 REQUIRED = ("kwh_next", "kwh", "ma3", "ma12", "lag1", "lag2", "temp_out_c", "humidity", "hour",
@@ -77,15 +124,12 @@ TABLE_COLUMNS = ("row_id", "home_id", "ts", "pos", "n", "kwh_next", "kwh", "ma3"
 
 def training_table(series: DataFrame) -> DataFrame:
     """Model-ready rows: features computed first, then every row with a missing value dropped."""
-    feats = series.select("*", *calendar_columns(), *_rolling_columns(), *_lag_columns())
+    feats = framed(series.select("*", *calendar_columns()), "seq", {**ROLLING, **LAGS})
     complete = None
     for c in REQUIRED:
         cond = F.col(c).isNotNull()
         complete = cond if complete is None else complete & cond
-    kept = feats.where(complete)
-    w = Window.partitionBy("home_id").orderBy("seq")
-    kept = (kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
-            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("home_id"))))
+    kept = dense_position(feats.where(complete), F.floor(F.col("seq") / BLOCK), ["seq"], "pos", "n")
     return kept.select(*TABLE_COLUMNS)
 
 
@@ -120,8 +164,9 @@ def time_split(table: DataFrame) -> DataFrame:
 
 def sampling_cadence(table: DataFrame) -> DataFrame:
     """Forecast step (median gap in seconds, else 1 h) and the steps covering 48 hours."""
-    w = Window.partitionBy("home_id").orderBy("pos")
-    gaps = table.select("home_id", seconds_between("ts", F.lag("ts").over(w)).alias("gap"))
+    prev = {"prev_ts": lambda w: F.lag("ts", 1).over(w)}
+    gaps = framed(table.select("home_id", "pos", "ts"), "pos", prev).select(
+        "home_id", seconds_between("ts", "prev_ts").alias("gap"))
     hist = gaps.where(F.col("gap").isNotNull()).groupBy("home_id", "gap").agg(F.count(F.lit(1)).alias("cnt"))
     agg = (table.select("home_id").distinct()
            .join(exact_median(hist, ["home_id"], "gap").withColumnRenamed("median", "m"), "home_id", "left")

@@ -347,3 +347,75 @@ def test_device_stats(spark, folder):
     for k, v in want.items():
         assert got[k][0] == v[0] and got[k][4:] == v[4:], (k, got[k], v)
         assert got[k][1:4] == pytest.approx(v[1:4], abs=1e-9), (k, got[k], v)
+
+
+def _peak(ts):
+    from zoneinfo import ZoneInfo
+    if ts is None or pd.isna(ts):
+        return False
+    local = pd.Timestamp(ts).tz_localize("UTC").tz_convert(ZoneInfo("America/Chicago"))
+    return 15 <= local.hour < 19
+
+
+def test_analysis_chain(spark, folder):
+    homes = table(folder, "home_profiles").set_index("home_id")
+    baseline = {h: {"small": 0.7, "medium": 1.2, "large": 1.8}.get(s, 1.2) for h, s in homes.home_size.items()}
+    files = {}
+    for x in table(folder, "stored_forecasts").itertuples(index=False):
+        try:
+            body = json.loads(x.body) if x.body is not None else None
+        except ValueError:
+            body = None
+        if isinstance(body, list):
+            key = (x.written_at, x.forecast_id)
+            if x.home_id not in files or key > files[x.home_id][0]:
+                files[x.home_id] = (key, body)
+    horizon = {}
+    for x in analysis_jobs.weather_horizon(spark, folder).collect():
+        horizon.setdefault(x.home_id, []).append(x)
+    want_series, want_events, want_summary, want_top = {}, {}, {}, {}
+    for home, hours in horizon.items():
+        base = baseline[home]
+        steps = files.get(home, (None, []))[1]
+        events = []
+        for h in sorted(hours, key=lambda v: v.step):
+            if h.step <= len(steps):
+                p = steps[h.step - 1].get("predicted_kwh")
+                pred = base if p is None else float(p)
+            else:
+                pred = None if h.temp_c is None else max(0.1, r(base + (h.temp_c - 22) / 10, 3))
+            pred = r(pred, 3)
+            want_series[(home, h.step)] = pred
+            dev = None if pred is None else (pred - r(base, 3)) / max(0.1, r(base, 3))
+            peak = _peak(h.ts)
+            if dev is not None and dev >= 0.2:
+                kind, kwh, cents = "SPIKE", r(pred * 0.7 * 0.03 * 2, 3), 32 if peak else 12
+            elif peak:
+                kind, kwh, cents = "PEAK", 1.0, 32
+            else:
+                kind, kwh, cents = "NORMAL", 0.0, 0
+            co2 = 0 if kind == "NORMAL" else int(r(kwh * 0.45 * 1000, 0))
+            cost = 0.0 if kind == "NORMAL" else r(kwh * cents / 100, 2)
+            want_events[(home, h.step)] = (kind, kwh, co2, cost)
+            events.append((kwh, kind != "NORMAL", -h.step, kind))
+        preds = [want_series[(home, h.step)] for h in hours if want_series[(home, h.step)] is not None]
+        active = [e for e in events if e[3] != "NORMAL"]
+        want_summary[home] = (r(sum(preds), 2), r(sum(e[0] for e in active), 2), len(active))
+        best = max(events)
+        want_top[home] = (-best[2], best[3])
+    got_series = {(x.home_id, x.step): x.predicted_kwh for x in analysis_jobs.horizon_series(spark, folder).collect()}
+    assert got_series.keys() == want_series.keys()
+    for k, v in want_series.items():
+        assert got_series[k] == pytest.approx(v, abs=1e-9) if v is not None else got_series[k] is None, k
+    ev = {(x.home_id, x.step): x.type for x in analysis_jobs.detect_events(spark, folder).collect()}
+    sv = {(x.home_id, x.step): (x.kwh, x.co2_g, x.cost_usd) for x in analysis_jobs.event_savings(spark, folder).collect()}
+    for k, (kind, kwh, co2, cost) in want_events.items():
+        assert ev[k] == kind, k
+        assert sv[k][1] == co2 and sv[k][0] == pytest.approx(kwh) and sv[k][2] == pytest.approx(cost), k
+    summary = {x.home_id: (x.today_kwh, x.potential_savings_kwh, x.n_events)
+               for x in analysis_jobs.savings_summary(spark, folder).collect()}
+    assert summary.keys() == want_summary.keys()
+    for k, v in want_summary.items():
+        assert summary[k] == pytest.approx(v, abs=1e-9), k
+    top = {x.home_id: (x.step, x.type) for x in analysis_jobs.top_event(spark, folder).collect()}
+    assert top == want_top

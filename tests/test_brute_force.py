@@ -419,3 +419,29 @@ def test_analysis_chain(spark, folder):
         assert summary[k] == pytest.approx(v, abs=1e-9), k
     top = {x.home_id: (x.step, x.type) for x in analysis_jobs.top_event(spark, folder).collect()}
     assert top == want_top
+
+
+def test_appliance_category_share_and_standby(spark, folder):
+    from hearthmeter.functions.exprs import CATEGORY_PATTERNS
+    cur = current(folder)
+    rows = cur[cur.appliance.notna()]
+    standby = {}
+    for (home, app), g in rows.groupby(["home_id", "appliance"]):
+        k = g.kwh.dropna()
+        sb = k[(k >= 0) & (k <= 0.01)]
+        standby[(int(home), app)] = (len(k), len(sb), r(float(sb.sum()), 3))
+    got = {(x.home_id, x.appliance): (x.n_readings, x.n_standby, x.standby_kwh)
+           for x in device_jobs.standby_load(spark, folder).collect()}
+    assert got == standby
+    rules = list(CATEGORY_PATTERNS)
+    dated_rows = rows[rows.ts.notna()].copy()
+    dated_rows["month"] = dated_rows.ts.dt.to_period("M").dt.to_timestamp().dt.date
+    dated_rows["category"] = dated_rows.appliance.map(
+        lambda n: next((c for c, p in rules if re.search(p, n, re.IGNORECASE | re.ASCII)), "other"))
+    want = {(int(h), m, c): r(float(g.kwh.sum()), 3)
+            for (h, m, c), g in dated_rows.groupby(["home_id", "month", "category"])}
+    share = {(x.home_id, x.month, x.category): x.kwh
+             for x in device_jobs.appliance_category_share(spark, folder).collect()}
+    assert share.keys() == want.keys()
+    for k, v in want.items():
+        assert share[k] == pytest.approx(v, abs=1e-9), k

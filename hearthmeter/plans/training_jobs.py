@@ -21,7 +21,7 @@ def training(spark, folder) -> SimpleNamespace:
     rows = RG.ok_rows(table, checks)
     stats, levels = RG.train_statistics(rows)
     vectors = materialize(RG.encoded_vectors(rows, stats, levels))
-    coef = materialize(RG.coefficients(RG.fit(vectors), stats))
+    coef = materialize(RG.coefficients(RG.fit(rows, stats), stats))
     cadence = FE.sampling_cadence(table)
     return SimpleNamespace(series=series, table=table, checks=checks, rows=rows, stats=stats,
                            levels=levels, vectors=vectors, coef=coef, cadence=cadence)

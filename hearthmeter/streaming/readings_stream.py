@@ -75,7 +75,11 @@ class CurrentReadingsUpsert:
         batch = merge_reading_corrections(batch.select(*READING_COLUMNS)).withColumn(PART, _pday())
         schema = batch.schema
         existing = read_or_empty(spark, self.current_path(), schema)
-        older = existing.join(batch.select("reading_id"), "reading_id", "left_semi").select(PART)
+        # Older versions can only carry ids inside the batch's id range; the
+        # range filter reaches the scan, so Parquet statistics skip the rest.
+        lo, hi = batch.agg(F.min("reading_id"), F.max("reading_id")).first()
+        candidates = existing.where(F.col("reading_id").between(lo, hi)) if lo is not None else existing
+        older = candidates.join(batch.select("reading_id"), "reading_id", "left_semi").select(PART)
         touched = batch.select(PART).union(older).distinct()
         # The days touched are bounded by the calendar, not by the data; fixing
         # them as a list keeps later steps from re-reading files replaced below.

@@ -89,3 +89,7 @@ def peak_cost_share(spark, folder) -> DataFrame:
 def dashboard_summary(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return usage.dashboard_summary(current(spark, folder, *DAY_COLS, *POWER_COLS, *WEATHER_COLS),
                                    homes(spark, folder), as_of)
+
+
+def arrival_delay_profile(spark, folder) -> DataFrame:
+    return R.arrival_delay_profile(Tables(spark, folder).meter_readings)

@@ -118,3 +118,26 @@ def energy_api_rows(deliveries: DataFrame, home_id: int | None = None,
         F.coalesce("outdoor_c", F.lit(0.0)).alias("outdoor_c"),
         F.coalesce("indoor_c", F.lit(0.0)).alias("indoor_c"),
     )
+
+
+def arrival_delay_profile(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How late readings arrive, per home and reading day.
+
+    Each reading counts once, at its first arrival (re-sends and corrections
+    arrive later and do not make the reading late). Delays are in minutes;
+    percentiles come from a mergeable sketch, so a home with a huge share of
+    readings is combined map-side like any other. Used to choose a streaming
+    watermark and to flag feeds that lag.
+    """
+    first = (deliveries.where(F.col("home_id").isNotNull() & F.col("ts").isNotNull())
+             .groupBy("reading_id").agg(F.min("received_at").alias("arrived"),
+                                        F.min_by(F.struct("home_id", "ts"), "received_at").alias("v"))
+             .select("arrived", "v.home_id", "v.ts"))
+    delay = (F.unix_micros(F.col("arrived").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 6e7
+    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    return (first.groupBy("home_id", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), q.alias("q"), F.max(delay).alias("max_delay_min"),
+                 F.count_if(delay > 60).alias("n_over_1h"))
+            .select("home_id", "day", "n_readings", F.col("q")[0].alias("p50_delay_min"),
+                    F.col("q")[1].alias("p90_delay_min"), F.col("q")[2].alias("p99_delay_min"),
+                    "max_delay_min", "n_over_1h"))

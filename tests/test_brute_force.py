@@ -445,3 +445,24 @@ def test_appliance_category_share_and_standby(spark, folder):
     assert share.keys() == want.keys()
     for k, v in want.items():
         assert share[k] == pytest.approx(v, abs=1e-9), k
+
+
+def test_arrival_delay_profile(spark, folder):
+    m = table(folder, "meter_readings")
+    m = m[m.home_id.notna() & m.ts.notna()]
+    first = m.groupby("reading_id").agg(arrived=("received_at", "min"), home_id=("home_id", "first"),
+                                        ts=("ts", "first"))
+    first["delay"] = (first.arrived - first.ts).dt.total_seconds() / 60.0
+    first["day"] = first.ts.dt.date
+    got = {(x.home_id, x.day): x for x in usage_jobs.arrival_delay_profile(spark, folder).collect()}
+    groups = dict(list(first.groupby(["home_id", "day"])))
+    assert set(got) == {(int(h), d) for h, d in groups}
+    for (home, day), g in groups.items():
+        x = got[(int(home), day)]
+        values = sorted(g.delay)
+        n = len(values)
+        assert x.n_readings == n and x.max_delay_min == pytest.approx(values[-1])
+        assert x.n_over_1h == int((g.delay > 60).sum())
+        for q, v in ((0.5, x.p50_delay_min), (0.9, x.p90_delay_min), (0.99, x.p99_delay_min)):
+            ranks = [i + 1 for i, w in enumerate(values) if abs(w - v) < 1e-9]
+            assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= 0.01 * n + 1

@@ -228,20 +228,27 @@ def peak_cost_share(cur: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def dashboard_summary(cur: DataFrame, homes: DataFrame, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    """One dashboard record per home: power, today's totals, hourly profile, weather."""
-    power = current_power(cur, homes)
-    today = today_stats(cur, homes, as_of).drop("reporting_date")
+    """One dashboard record per home: power, today's totals, hourly profile, weather.
+
+    Three per-home aggregates (newest reading, reporting day, hourly profile)
+    are joined once onto the home list; the newest reading feeds both the
+    power and the weather fields.
+    """
+    latest = _latest_row(cur, "voltage_v", "current_a", "kwh", "outdoor_c", "indoor_c") \
+        .withColumn("has_latest", F.lit(True))
+    days = _pick_reporting_day(day_totals(cur), as_of)
     hourly = (hourly_usage_24h(cur, as_of).groupBy("home_id")
               .agg(F.sort_array(F.collect_list(F.struct("hour", "time", "kwh"))).alias("h")))
-    weather = latest_weather(cur).select(
-        "home_id", F.struct("temperature_f", "temperature_c", "indoor_temperature_c",
-                            "humidity", "wind_speed").alias("weather"))
+    usage = rnd(F.coalesce("kwh_sum", F.lit(0.0)), 1)
+    weather = F.when(F.col("has_latest"), F.struct(*_weather_cols()))
     hourly_type = "array<struct<time:string,hour:int,kwh:double>>"
     hourly_col = F.coalesce(
         F.transform("h", lambda e: F.struct(e["time"].alias("time"), e["hour"].alias("hour"),
                                             e["kwh"].alias("kwh"))),
         F.array().cast(hourly_type))
-    return (power.join(today, "home_id").join(hourly, "home_id", "left")
-            .join(weather, "home_id", "left")
-            .select("home_id", "current_power_kw", "today_usage_kwh", "today_cost_usd",
-                    "today_co2_kg", hourly_col.alias("hourly_usage_24h"), "weather"))
+    return (_spine(homes).join(latest, "home_id", "left").join(days, "home_id", "left")
+            .join(hourly, "home_id", "left")
+            .select("home_id", _power_kw().alias("current_power_kw"), usage.alias("today_usage_kwh"),
+                    rnd(F.coalesce("cost_sum", F.lit(0.0)), 2).alias("today_cost_usd"),
+                    rnd(usage * F.lit(C.GRID_KG_PER_KWH), 1).alias("today_co2_kg"),
+                    hourly_col.alias("hourly_usage_24h"), weather.alias("weather")))

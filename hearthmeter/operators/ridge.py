@@ -1,7 +1,7 @@
 """Ridge regression per home (or pooled), evaluation and recursive forecasts.
 
 Fitting is split in two. Spark aggregates the sufficient statistics of each
-model (XᵀX, Xᵀy, column sums, n, Σy) with map-side-combined aggregates, so
+model (XᵀX, Xᵀy, column sums, n, Σy) with a map-side-combined `groupBy`, so
 however many rows a home has, only about F² numbers per model leave the
 executors. The only Python step solves each model's small F x F system
 (F is about twenty) in `applyInPandas`, one group per model.
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from hearthmeter import config as C
 from hearthmeter.operators.features import time_split
-from hearthmeter.session import materialize
 
 NUMERIC = C.NUMERIC_FEATURES
 CATEGORICAL = C.CATEGORICAL_FEATURES
@@ -140,64 +139,34 @@ def _make_solver(numeric: tuple, alpha: float, intercept: str):
     return solve
 
 
-def _long(kind, fi, fj, val):
-    return F.struct(F.lit(kind).alias("kind"), fi.alias("fi"), fj.alias("fj"), val.alias("val"))
+def fit(vectors: DataFrame) -> DataFrame:
+    """Weights and intercept per model key from the train rows' encoded vectors.
 
-
-def fit(rows: DataFrame, stats: DataFrame, pooled: bool = False) -> DataFrame:
-    """Weights and intercept per model key from its train rows.
-
-    One aggregate over the train rows, keyed by model and the three category
-    values, collects count, label sum and the z-score sums and products; it
-    is combined map-side, so no row is ever multiplied into feature pairs.
-    That small table (a few dozen rows per model) is stored once, and every
-    block of XᵀX and Xᵀy is summed out of it. One small solve per model then
-    turns about F² numbers into weights.
+    Each row's nonzero entries are paired with each other and summed per
+    (model, feature, feature). The pairs are generated and combined inside one
+    pipelined stage, so they are never stored or shuffled: only about F²
+    partial sums per model and partition leave each task. (A single aggregate
+    with one sum column per feature pair does the same arithmetic but costs
+    far more code-generation time.)
     """
-    wide = _wide_stats(stats)
-    if pooled:
-        wide = F.broadcast(wide)
-    train = _with_model_key(rows.where(F.col("role") == "train"), pooled).join(wide, "mk")
-    z = {f: ((F.col(f).cast("double") - F.col(f"m_{f}")) / F.col(f"s_{f}")) for f in NUMERIC}
-    train = train.select("mk", F.col("kwh_next").alias("y"), *CATEGORICAL,
-                         *[z[f].alias(f"z_{f}") for f in NUMERIC])
-    pairs = [(a, b) for i, a in enumerate(NUMERIC) for b in NUMERIC[i:]]
-    sums = (["cnt", "sy"] + [f"s_{f}" for f in NUMERIC] + [f"sy_{f}" for f in NUMERIC]
-            + [f"p_{a}__{b}" for a, b in pairs])
-    combos = materialize(train.groupBy("mk", *CATEGORICAL).agg(
-        F.count(F.lit(1)).cast("double").alias("cnt"), F.sum("y").alias("sy"),
-        *[F.sum(f"z_{f}").alias(f"s_{f}") for f in NUMERIC],
-        *[F.sum(F.col(f"z_{f}") * F.col("y")).alias(f"sy_{f}") for f in NUMERIC],
-        *[F.sum(F.col(f"z_{a}") * F.col(f"z_{b}")).alias(f"p_{a}__{b}") for a, b in pairs]))
-
+    train = vectors.where(F.col("role") == "train").select(
+        "mk", F.col("kwh_next").alias("y"),
+        F.filter("x", lambda e: e["value"] != 0).alias("x"))
+    a = train.select("mk", "y", "x", F.explode("x").alias("a"))
+    pairs = a.select("mk", "a", F.explode("x").alias("b"))
+    xx = pairs.groupBy("mk", F.col("a.feature").alias("fi"), F.col("b.feature").alias("fj")).agg(
+        F.sum(F.col("a.value") * F.col("b.value")).alias("val")).withColumn("kind", F.lit("xx"))
+    xs = a.groupBy("mk", F.col("a.feature").alias("fi")).agg(
+        F.sum(F.col("a.value")).alias("x"), F.sum(F.col("a.value") * F.col("y")).alias("xy"))
+    tot = train.groupBy("mk").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("y").alias("sy"))
     none = F.lit(None).cast("string")
-    numeric = combos.groupBy("mk").agg(*[F.sum(c).alias(c) for c in sums])
-    entries = [_long("n", none, none, F.col("cnt")), _long("y", none, none, F.col("sy"))]
-    for f in NUMERIC:
-        entries += [_long("x", F.lit(f), none, F.col(f"s_{f}")), _long("xy", F.lit(f), none, F.col(f"sy_{f}"))]
-    for a, b in pairs:
-        entries.append(_long("xx", F.lit(a), F.lit(b), F.col(f"p_{a}__{b}")))
-        if a != b:
-            entries.append(_long("xx", F.lit(b), F.lit(a), F.col(f"p_{a}__{b}")))
-    parts = numeric.select("mk", F.inline(F.array(*entries)))
-    for c in CATEGORICAL:
-        level = F.concat_ws("=", F.lit(c), F.col(c)).alias("lv")
-        by_level = combos.groupBy("mk", level).agg(
-            *[F.sum(x).alias(x) for x in ["cnt", "sy"] + [f"s_{f}" for f in NUMERIC]])
-        lv = F.col("lv")
-        cat_entries = [_long("x", lv, none, F.col("cnt")), _long("xy", lv, none, F.col("sy")),
-                       _long("xx", lv, lv, F.col("cnt"))]
-        for f in NUMERIC:
-            cat_entries += [_long("xx", F.lit(f), lv, F.col(f"s_{f}")), _long("xx", lv, F.lit(f), F.col(f"s_{f}"))]
-        parts = parts.unionByName(by_level.select("mk", F.inline(F.array(*cat_entries))))
-    for i, c1 in enumerate(CATEGORICAL):
-        for c2 in CATEGORICAL[i + 1:]:
-            l1 = F.concat_ws("=", F.lit(c1), F.col(c1)).alias("l1")
-            l2 = F.concat_ws("=", F.lit(c2), F.col(c2)).alias("l2")
-            both = combos.groupBy("mk", l1, l2).agg(F.sum("cnt").alias("cnt"))
-            cross = F.array(_long("xx", F.col("l1"), F.col("l2"), F.col("cnt")),
-                            _long("xx", F.col("l2"), F.col("l1"), F.col("cnt")))
-            parts = parts.unionByName(both.select("mk", F.inline(cross)))
+    parts = (xx.select("mk", "kind", "fi", "fj", "val")
+             .unionByName(xs.select("mk", F.lit("x").alias("kind"), "fi", none.alias("fj"), F.col("x").alias("val")))
+             .unionByName(xs.select("mk", F.lit("xy").alias("kind"), "fi", none.alias("fj"), F.col("xy").alias("val")))
+             .unionByName(tot.select("mk", F.lit("n").alias("kind"), none.alias("fi"), none.alias("fj"),
+                                     F.col("n").alias("val")))
+             .unionByName(tot.select("mk", F.lit("y").alias("kind"), none.alias("fi"), none.alias("fj"),
+                                     F.col("sy").alias("val"))))
     solver = _make_solver(tuple(NUMERIC), float(C.RIDGE_ALPHA), C.INTERCEPT)
     return parts.groupBy("mk").applyInPandas(solver, "mk bigint, feature string, weight double")
 
@@ -210,14 +179,16 @@ def coefficients(weights: DataFrame, stats: DataFrame) -> DataFrame:
 def ridge_fit(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-home models from ok rows: (coefficients, stats, levels)."""
     stats, levels = train_statistics(rows)
-    coef = coefficients(fit(rows, stats), stats)
+    vectors = encoded_vectors(rows, stats, levels)
+    coef = coefficients(fit(vectors), stats)
     return coef, stats, levels
 
 
 def pooled_ridge_fit(rows: DataFrame) -> DataFrame:
     """One fleet-wide model over the train rows of all trainable homes together."""
-    stats, _ = train_statistics(rows, pooled=True)
-    return coefficients(fit(rows, stats, pooled=True), stats).drop("mk")
+    stats, levels = train_statistics(rows, pooled=True)
+    vectors = encoded_vectors(rows, stats, levels, pooled=True)
+    return coefficients(fit(vectors), stats).drop("mk")
 
 
 def predictions(vectors: DataFrame, coef: DataFrame) -> DataFrame:

@@ -55,9 +55,12 @@ def coefficient_table(coef: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def write_models(table: DataFrame, path: str) -> DataFrame:
-    """Store the coefficient table clustered by home and feature; return it read back."""
+    """Store the coefficient table clustered by home and feature; return it read back.
+
+    The path must not exist yet: existing data is never replaced.
+    """
     (table.repartition("home_id").sortWithinPartitions("home_id", "feature")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
     return table.sparkSession.read.parquet(path)
 
 
@@ -89,13 +92,16 @@ def model_store(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def write_forecasts(forecast: DataFrame, path: str) -> DataFrame:
-    """Write each home's steps as one JSON array of {timestamp, predicted_kwh}; read back by schema."""
+    """Write each home's steps as one JSON array of {timestamp, predicted_kwh}; read back by schema.
+
+    The path must not exist yet: existing data is never replaced.
+    """
     entry = F.struct(F.col("step"), F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
                      F.col("predicted_kwh"))
     files = forecast.groupBy("home_id").agg(F.sort_array(F.collect_list(entry)).alias("e")).select(
         "home_id", F.transform("e", lambda x: F.struct(x["timestamp"].alias("timestamp"),
                                                        x["predicted_kwh"].alias("predicted_kwh"))).alias("forecast"))
-    files.write.mode("overwrite").json(path)
+    files.write.mode("errorifexists").json(path)
     back = forecast.sparkSession.read.schema(FORECAST_FILE_SCHEMA).json(path)
     steps = back.select("home_id", F.posexplode("forecast").alias("p", "e"))
     return steps.select("home_id", (F.col("p") + 1).cast("int").alias("step"),

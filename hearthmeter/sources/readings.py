@@ -82,12 +82,15 @@ def validate_readings(deliveries: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def write_validated(validated: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted rows partitioned by day, and rejected rows with their reason."""
+    """Write accepted rows partitioned by day, and rejected rows with their reason.
+
+    The paths must not exist yet: existing data is never replaced.
+    """
     (validated.where("accepted").drop("accepted", "reason")
      .withColumn("day", F.to_date("ts")).hint("rebalance", "day")
-     .write.mode("overwrite").partitionBy("day").parquet(accepted_path))
+     .write.mode("errorifexists").partitionBy("day").parquet(accepted_path))
     (validated.where(~F.col("accepted")).drop("accepted")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode("errorifexists").parquet(quarantine_path))
 
 
 API_COLUMNS = ("home_id", "ts", "appliance", "kwh", "tou_period", "tariff", "outdoor_c", "indoor_c")

@@ -73,8 +73,8 @@ def seasonal_forecast(daily: DataFrame, tariffs: DataFrame, spine: DataFrame, to
     """Seven-day kWh, cost and CO2: weekday mean plus linear trend.
 
     kwh = max(0, R(s + intercept + slope * (n + i) - m, 2)) with s the weekday
-    mean (else the overall mean m); tomorrow is x = n + 1, as in the original
-    dashboard. `tariffs` holds each key's mean tariff (NULL or 0 means the flat
+    mean (else the overall mean m); tomorrow is x = n + 1, so index n itself is
+    skipped. `tariffs` holds each key's mean tariff (NULL or 0 means the flat
     fallback).
     """
     prof = weekday_profile(trailing_history(daily, today, C.SEASONAL_DAYS, keys), keys)

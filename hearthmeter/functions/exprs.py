@@ -59,10 +59,10 @@ def collapse_ws(x) -> Column:
 
 
 def ts_lit(value: _dt.datetime | str) -> Column:
-    """A naive timestamp literal."""
+    """A naive timestamp literal, built from text so the session time zone never shifts it."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: _dt.date | _dt.datetime | str) -> Column:
@@ -78,15 +78,31 @@ def newest_first_key(ts="ts", reading_id="reading_id") -> Column:
     return F.struct(col(ts).alias("ts"), (-col(reading_id)).alias("neg_id"))
 
 
+def micros_between(later, earlier) -> Column:
+    """Microseconds from earlier to later, on the wall clock of naive timestamps.
+
+    `timestamp_diff` on naive timestamps ignores the session time zone, so a
+    daylight-saving change in that zone never adds or removes an hour.
+    """
+    return F.timestamp_diff("MICROSECOND", col(earlier), col(later))
+
+
 def hours_between(later, earlier) -> Column:
     """Difference of two timestamps in hours, as a double."""
-    secs = F.unix_micros(col(later).cast("timestamp")) - F.unix_micros(col(earlier).cast("timestamp"))
-    return secs / F.lit(3.6e9)
+    return micros_between(later, earlier) / F.lit(3.6e9)
 
 
 def seconds_between(later, earlier) -> Column:
-    secs = F.unix_micros(col(later).cast("timestamp")) - F.unix_micros(col(earlier).cast("timestamp"))
-    return secs / F.lit(1e6)
+    return micros_between(later, earlier) / F.lit(1e6)
+
+
+def truncate_ts(ts, unit: str) -> Column:
+    """A naive timestamp cut to the 'hour' or 'minute', built from its own fields (zone-free)."""
+    t = col(ts)
+    minute = F.minute(t) if unit == "minute" else F.lit(0)
+    made = F.try_make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute,
+                                    F.lit(0).cast("decimal(16,6)"))
+    return F.when(t.isNotNull(), made)
 
 
 def iso_utc(ts) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.functions.exprs import baseline_for_size, blank_to_null, is_tariff_peak, rnd
+from hearthmeter.functions.exprs import baseline_for_size, blank_to_null, is_tariff_peak, rnd, truncate_ts
 
 
 def home_baseline(homes: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def weather_horizon(homes: DataFrame, responses: DataFrame, hours: DataFrame) ->
     latest = (responses.join(homes.select("home_id"), "home_id", "left_semi")
               .groupBy("home_id").agg(F.max_by("response_id", F.struct("fetched_at", "response_id"))
                                       .alias("response_id")))
-    req = homes.select("home_id", F.date_trunc("minute", "requested_at").alias("t"))
+    req = homes.select("home_id", truncate_ts("requested_at", "minute").alias("t"))
     h = hours.drop("home_id").join(latest, "response_id").join(req, "home_id")
     bounds = h.groupBy("home_id").agg(
         F.count(F.lit(1)).alias("len"),

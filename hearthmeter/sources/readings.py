@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmeter.functions.exprs import blank_to_null, strip_ws
+from hearthmeter.functions.exprs import blank_to_null, micros_between, strip_ws
 
 READING_COLUMNS = (
     "reading_id", "home_id", "ts", "appliance", "kwh", "tariff", "tou_period",
@@ -136,7 +136,7 @@ def arrival_delay_profile(deliveries: DataFrame, accuracy: int = 10000) -> DataF
              .groupBy("reading_id").agg(F.min("received_at").alias("arrived"),
                                         F.min_by(F.struct("home_id", "ts"), "received_at").alias("v"))
              .select("arrived", "v.home_id", "v.ts"))
-    delay = (F.unix_micros(F.col("arrived").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 6e7
+    delay = micros_between("arrived", "ts") / F.lit(6e7)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     return (first.groupBy("home_id", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_readings"), q.alias("q"), F.max(delay).alias("max_delay_min"),

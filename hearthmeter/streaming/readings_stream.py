@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmeter.functions.exprs import newest_first_key, rnd
+from hearthmeter.functions.exprs import newest_first_key, rnd, truncate_ts
 from hearthmeter.operators import usage
 from hearthmeter.sources.readings import READING_COLUMNS, merge_reading_corrections, tidy_readings
 from hearthmeter.streaming.tables import overwrite_partitions, read_or_empty, with_tombstones
@@ -48,7 +48,7 @@ def daily_totals_result(current: DataFrame) -> DataFrame:
 def hourly_usage_result(current: DataFrame) -> DataFrame:
     """kWh and reading count per home and clock hour."""
     d = current.where(F.col("home_id").isNotNull() & F.col("ts").isNotNull())
-    return d.groupBy("home_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")).agg(
+    return d.groupBy("home_id", truncate_ts("ts", "hour").alias("hour_start")).agg(
         rnd(F.coalesce(F.sum("kwh"), F.lit(0.0)), 3).alias("kwh"), F.count(F.lit(1)).alias("n_readings"))
 
 

@@ -104,11 +104,12 @@ def find_passages(
     findings of the passes before it.
     """
     keeps = documents.columns if keeps is None else keeps
+    carried = list(dict.fromkeys([*keeps, "text"]))
     out = documents
     for number, items in enumerate(item_batches(benchmark, most_bytes)):
-        out = scan(out, patterns_of(items, size), [c for c in [*keeps, "text"] if c in out.columns], number > 0)
+        out = scan(out, patterns_of(items, size), [c for c in carried if c in out.columns], number > 0)
     if out is documents:
-        out = scan(documents, {}, [*keeps, "text"], False)
+        out = scan(documents, {}, carried, False)
     return out.select(*(c for c in keeps if c in out.columns and c.lower() not in RESULT_NAMES), *RESULT_NAMES)
 
 

@@ -78,6 +78,8 @@ def learn(labelled: DataFrame, rare: float = 0.001) -> tuple[list[str], np.ndarr
     """
     counts = count_trigrams(labelled).toArrow().to_pydict()
     langs = sorted(set(counts["lang"]))
+    if not langs:
+        return [], np.zeros((BUCKETS, 0)), np.zeros((len(RANGES), 0))
     table = np.zeros((BUCKETS + len(RANGES), len(langs)))
     table[counts["feature"], [langs.index(x) for x in counts["lang"]]] = counts["n"]
     grams, systems = table[:BUCKETS] + 0.5, table[BUCKETS:]

@@ -42,6 +42,15 @@ def snap9(x) -> Column:
     return F.rint(col(x) * F.lit(1e9)) / F.lit(1e9) + F.lit(0.0)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is one whole JSON value with nothing after it; repeated members are allowed.
+
+    Read as the first of two elements of an array: text behind the value breaks
+    the array or changes its length.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def strip_ws(x) -> Column:
     """Remove leading and trailing white space (Unicode, as Python does)."""
     return F.regexp_replace(col(x), f"^{_WS_CLASS}+|{_WS_CLASS}+$", "")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.functions.exprs import collapse_ws, strip_ws
+from hearthmeter.functions.exprs import collapse_ws, is_one_json_value, strip_ws
 
 
 def chat_context(requests: DataFrame, limit: int = C.CHAT_HISTORY) -> DataFrame:
@@ -41,11 +41,10 @@ def clean_replies(replies: DataFrame) -> DataFrame:
     """
     s = strip_ws(F.coalesce("raw_text", F.lit("")))
     nudge_json = (F.lower("kind") == "nudge") & s.startswith("{")
-    v = F.try_parse_json(s)
-    member = F.variant_get(v, "$.message", "variant")
+    member = F.from_json(s, "message variant")["message"]
     member_kind = F.schema_of_variant(member)
-    bad = nudge_json & (v.isNull() | (member.isNotNull() & (member_kind != "STRING")))
-    text = F.when(nudge_json, strip_ws(F.coalesce(F.variant_get(v, "$.message", "string"), F.lit("")))) \
+    bad = nudge_json & (~is_one_json_value(s) | (member.isNotNull() & (member_kind != "STRING")))
+    text = F.when(nudge_json, strip_ws(F.coalesce(F.try_variant_get(member, "$", "string"), F.lit("")))) \
         .otherwise(s)
     status = F.when(bad, "invalid_json").when(text == "", "empty").otherwise("ok")
     return replies.select("reply_id", "request_id", "kind", status.alias("status"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hearthmeter.operators import events as E
 from hearthmeter.sources import forecasts as FS
-from hearthmeter.session import materialize
+from hearthmeter.session import materialize, new_run_dir
 from hearthmeter.sources.tables import Tables
 from hearthmeter.sources.weather import ingest_weather_responses as _ingest_weather
 
@@ -38,7 +38,10 @@ def ingest_weather_responses(spark, folder) -> DataFrame:
 
 
 def read_stored_forecasts(spark, folder) -> DataFrame:
-    return FS.read_stored_forecasts(Tables(spark, folder).stored_forecasts)
+    """Steps of the readable files; the others go to a quarantine table below the shared folder."""
+    stored = Tables(spark, folder).stored_forecasts
+    FS.forecast_quarantine(stored).write.parquet(new_run_dir(spark, "forecast-quarantine"))
+    return FS.read_stored_forecasts(stored)
 
 
 def home_baseline(spark, folder) -> DataFrame:

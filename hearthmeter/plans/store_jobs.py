@@ -47,10 +47,9 @@ def validate_readings_tables(spark: SparkSession, folder: str, out_dir: str | No
 def coefficient_table(coef: DataFrame, levels: DataFrame) -> DataFrame:
     """Model rows with each one-hot feature's source column and level."""
     lv = levels.select("mk", "feature", "source_column", "level")
-    numeric = F.col("feature").isin(*RG.NUMERIC)
     j = coef.join(lv, ["mk", "feature"], "left")
     return j.select(F.col("mk").alias("home_id"), "feature",
-                    F.when(numeric, F.col("feature")).otherwise(F.col("source_column")).alias("source_column"),
+                    "source_column",
                     "level", "mean", "scale", "weight")
 
 
@@ -78,7 +77,7 @@ def score_with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     j = r.join(models, "home_id")
     numeric = F.col("mean").isNotNull()
     value = (F.when(F.col("feature") == C.INTERCEPT, F.lit(1.0))
-             .when(numeric, (F.element_at("nums", F.col("source_column")) - F.col("mean")) / F.col("scale"))
+             .when(numeric, (F.element_at("nums", F.col("feature")) - F.col("mean")) / F.col("scale"))
              .when(F.element_at("cats", F.col("source_column")) == F.col("level"), F.lit(1.0))
              .otherwise(F.lit(0.0)))
     return j.groupBy("row_id", "home_id").agg(F.sum(F.col("weight") * value).alias("prediction"))

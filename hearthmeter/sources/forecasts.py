@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmeter.functions.exprs import parse_local_ts
+from hearthmeter.functions.exprs import is_one_json_value, parse_local_ts
 
 STEP_SCHEMA = "array<struct<timestamp:string,predicted_kwh:double>>"
 
 
 def _classified(stored: DataFrame) -> DataFrame:
-    v = F.try_parse_json("body")
-    kind = F.schema_of_variant(v)
     reason = (F.when(F.col("body").isNull(), "null_body")
-              .when(v.isNull(), "invalid_json")
-              .when(~kind.startswith("ARRAY"), "not_array"))
+              .when(~is_one_json_value(F.col("body")), "invalid_json")
+              .when(~F.col("body").rlike(r"^\s*\["), "not_array"))
     return stored.withColumn("reason", reason)
 
 

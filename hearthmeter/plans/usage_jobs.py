@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmeter import config as C
 from hearthmeter.operators import usage
+from hearthmeter.session import new_run_dir
 from hearthmeter.sources import readings as R
+from hearthmeter.sources.reading_log import ReadingLog
 from hearthmeter.sources.tables import Tables
 
 
@@ -25,13 +27,12 @@ def homes(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).home_profiles
 
 
-def merge_reading_corrections(spark, folder) -> DataFrame:
-    return R.merge_reading_corrections(Tables(spark, folder).meter_readings)
-
-
-def validate_readings(spark, folder) -> DataFrame:
-    v = R.validate_readings(Tables(spark, folder).meter_readings, homes(spark, folder))
-    return v.select("reading_id", "home_id", "accepted", "reason")
+def merge_reading_corrections(spark, folder, table_dir=None) -> DataFrame:
+    """Merge the delivered readings into the durable table at ``table_dir`` (default: a new one); return its rows."""
+    deliveries = Tables(spark, folder).meter_readings
+    log = ReadingLog(spark, table_dir or new_run_dir(spark, "readings"), deliveries.schema)
+    log.merge(deliveries)
+    return log.current()
 
 
 def energy_api_rows(spark, folder, home_id=None, appliance=None) -> DataFrame:

@@ -1,42 +1,27 @@
 """Streaming jobs over delivered meter readings.
 
-Readings arrive in any order, with re-sends and corrections. Daily and hourly
-totals must count the current version of each reading exactly once, however
-late it arrives, so each micro-batch:
-
-1. finds the days it touches: the days of its rows and of any older versions
-   of the same readings (looked up by reading_id);
-2. merges its rows into those days of a current-readings table partitioned by
-   day (latest received_at wins, so merging twice changes nothing);
-3. recomputes the results of just those days from the merged rows and
-   upserts them into a result table partitioned by day.
-
-Only the touched days are read and rewritten, which late data keeps to a
-handful of partitions per batch.
-
-The latest-state job keeps one row per home in Spark's state store with a
-`max_by` aggregation in update mode, and upserts the revised homes into a
-result table bucketed by home.
+Readings arrive in any order, with re-sends and corrections, and a correction
+may move a reading to another day or home. Each micro-batch:
+
+1. appends its rows to the log of reading versions (`sources.reading_log`);
+2. recomputes the results of the days it touched from the current readings of
+   those days, and appends them as the days' newest results.
+
+Nothing written earlier is changed. A batch replayed after a stop writes the
+same rows under the same number, wherever the stop came.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmeter.functions.exprs import newest_first_key, rnd, truncate_ts
 from hearthmeter.operators import usage
-from hearthmeter.sources.readings import READING_COLUMNS, merge_reading_corrections, tidy_readings
-from hearthmeter.streaming.tables import overwrite_partitions, read_or_empty, with_tombstones
-
-PART = "pday"
-NO_DAY = "none"
-
-
-def _pday(ts="ts"):
-    return F.coalesce(F.to_date(ts).cast("string"), F.lit(NO_DAY))
+from hearthmeter.sources.reading_log import BATCH, DAY, NO_DAY, ReadingLog
+from hearthmeter.sources.readings import tidy_readings
 
 
 def daily_totals_result(current: DataFrame) -> DataFrame:
@@ -52,56 +37,59 @@ def hourly_usage_result(current: DataFrame) -> DataFrame:
         rnd(F.coalesce(F.sum("kwh"), F.lit(0.0)), 3).alias("kwh"), F.count(F.lit(1)).alias("n_readings"))
 
 
+LATEST_COLUMNS = ("ts", "reading_id", "voltage_v", "current_a", "kwh", "outdoor_c", "indoor_c")
+
+
+def newest_reading_result(current: DataFrame) -> DataFrame:
+    """Each home's newest reading of each day."""
+    rows = current.where(F.col("home_id").isNotNull() & F.col("ts").isNotNull())
+    newest = rows.groupBy("home_id", F.to_date("ts").alias("day")).agg(
+        F.max_by(F.struct(*LATEST_COLUMNS), newest_first_key()).alias("l"))
+    return newest.select("home_id", "l.*")
+
+
+def latest_state(newest: DataFrame) -> DataFrame:
+    """One row per home from its newest reading of each day."""
+    last = newest.groupBy("home_id").agg(F.max_by(F.struct(*LATEST_COLUMNS), newest_first_key()).alias("l"))
+    power = F.coalesce(rnd(F.col("l.voltage_v") * F.col("l.current_a") / F.lit(1000.0), 1),
+                       rnd(F.col("l.kwh"), 1), F.lit(0.0))
+    return last.select(
+        "home_id", F.col("l.ts").alias("last_ts"), F.col("l.reading_id").alias("last_reading_id"),
+        power.alias("current_power_kw"), rnd("l.outdoor_c", 1).alias("temperature_c"),
+        rnd("l.indoor_c", 1).alias("indoor_temperature_c"))
+
+
 class CurrentReadingsUpsert:
-    """foreachBatch handler: merge a batch into current readings, refresh touched results.
+    """foreachBatch handler: log a batch's readings, then refresh the results of the days it touched.
 
-    results maps a result-table name to a function from current readings to
-    result rows; each result row carries a timestamp or day that places it in
-    its day partition.
+    ``results`` maps a result's name to a function from current readings to
+    result rows and the column that places a row in its day.
     """
 
     def __init__(self, state_dir: str, results: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]):
         self.state_dir = state_dir
         self.results = results
 
-    def current_path(self) -> str:
-        return f"{self.state_dir}/current"
-
-    def result_path(self, name: str) -> str:
-        return f"{self.state_dir}/results/{name}"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = merge_reading_corrections(batch.select(*READING_COLUMNS)).withColumn(PART, _pday())
-        schema = batch.schema
-        existing = read_or_empty(spark, self.current_path(), schema)
-        # Older versions can only carry ids inside the batch's id range; the
-        # range filter reaches the scan, so Parquet statistics skip the rest.
-        lo, hi = batch.agg(F.min("reading_id"), F.max("reading_id")).first()
-        candidates = existing.where(F.col("reading_id").between(lo, hi)) if lo is not None else existing
-        older = candidates.join(batch.select("reading_id"), "reading_id", "left_semi").select(PART)
-        touched = batch.select(PART).union(older).distinct()
-        # The days touched are bounded by the calendar, not by the data; fixing
-        # them as a list keeps later steps from re-reading files replaced below.
-        days = [r[PART] for r in touched.collect()]
-        touched = spark.createDataFrame([(d,) for d in days], f"{PART} string")
-        before = existing.where(F.col(PART).isin(days))
-        merged = merge_reading_corrections(before.drop(PART).unionByName(batch.drop(PART))) \
-            .withColumn(PART, _pday())
-        merged = with_tombstones(merged, touched, PART)
-        stage = f"{self.state_dir}/staging/{batch_id}"
-        overwrite_partitions(merged, self.current_path(), PART, f"{stage}/current")
-        fresh = spark.read.schema(schema).parquet(self.current_path()).where(F.col(PART).isin(days)) \
-            .where(F.col("reading_id").isNotNull())
-        for name, (fn, time_col) in self.results.items():
-            rows = fn(fresh.drop(PART)).withColumn(PART, F.col(time_col).cast("date").cast("string"))
-            rows = with_tombstones(rows, touched.where(F.col(PART) != NO_DAY), PART)
-            overwrite_partitions(rows, self.result_path(name), PART, None)
-
-
-def read_result(spark, path: str, key: str) -> DataFrame:
-    """A result table without its tombstones and partition column."""
-    return spark.read.parquet(path).where(F.col(key).isNotNull()).drop(PART)
+        log = ReadingLog(spark, f"{self.state_dir}/readings", batch.schema)
+        log.append(batch, batch_id)
+        days = log.days_of(batch_id)
+        current = log.current(days, up_to=batch_id)
+        touched = spark.createDataFrame([(d,) for d in days if d != NO_DAY], f"{DAY} string")
+        for name, (result, time_column) in self.results.items():
+            rows = result(current).withColumn(DAY, F.to_date(time_column).cast("string"))
+            # The outer join leaves a row without values for a day that has lost all its readings.
+            rows = touched.join(rows, DAY, "left")
+            (rows.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY)
+             .parquet(f"{self.state_dir}/results/{name}/{BATCH}={batch_id}"))
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest results of every day."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(DAY).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, [DAY, BATCH], "left_semi").where(F.col("home_id").isNotNull()).drop(DAY, BATCH)
 
 
 def run_readings_upsert(source: DataFrame, state_dir: str, results, checkpoint: str,
@@ -111,52 +99,3 @@ def run_readings_upsert(source: DataFrame, state_dir: str, results, checkpoint:
     writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-LATEST_COLUMNS = ("ts", "reading_id", "voltage_v", "current_a", "kwh", "outdoor_c", "indoor_c")
-BUCKETS = 64
-
-
-def latest_state_updates(source: DataFrame) -> DataFrame:
-    """Streaming aggregate: each home's newest reading (a correction of it wins by received_at)."""
-    rows = source.where(F.col("home_id").isNotNull() & F.col("ts").isNotNull())
-    order = F.struct(newest_first_key().alias("k"), F.col("received_at"))
-    return rows.groupBy("home_id").agg(F.max_by(F.struct(*LATEST_COLUMNS), order).alias("l"))
-
-
-def latest_state_rows(updates: DataFrame) -> DataFrame:
-    l = "l"
-    power = F.coalesce(rnd(F.col(f"{l}.voltage_v") * F.col(f"{l}.current_a") / F.lit(1000.0), 1),
-                       rnd(F.col(f"{l}.kwh"), 1), F.lit(0.0))
-    return updates.select(
-        "home_id", F.col(f"{l}.ts").alias("last_ts"), F.col(f"{l}.reading_id").alias("last_reading_id"),
-        power.alias("current_power_kw"), rnd(F.col(f"{l}.outdoor_c"), 1).alias("temperature_c"),
-        rnd(F.col(f"{l}.indoor_c"), 1).alias("indoor_temperature_c"),
-        F.pmod(F.xxhash64("home_id"), F.lit(BUCKETS)).alias("bucket"))
-
-
-class LatestStateUpsert:
-    """foreachBatch handler: replace the revised homes in their buckets of the result table."""
-
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir
-
-    def table(self) -> str:
-        return f"{self.state_dir}/latest"
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        new = latest_state_rows(updates)
-        existing = read_or_empty(spark, self.table(), new.schema)
-        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        keep = existing.where(F.col("bucket").isin(buckets)).join(new.select("home_id"), "home_id", "left_anti")
-        merged = keep.unionByName(new)
-        overwrite_partitions(merged, self.table(), "bucket", f"{self.state_dir}/staging/{batch_id}")
-
-
-def run_latest_state(source: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True):
-    handler = LatestStateUpsert(state_dir)
-    writer = (latest_state_updates(source).writeStream.outputMode("update").foreachBatch(handler)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()

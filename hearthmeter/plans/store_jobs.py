@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthmeter import config as C
 from hearthmeter.functions.exprs import parse_local_ts
 from hearthmeter.operators import ridge as RG
-from hearthmeter.plans.training_jobs import training
+from hearthmeter.plans.training_jobs import train, training
 from hearthmeter.session import materialize, new_run_dir
 from hearthmeter.sources import forecasts as FS
 from hearthmeter.sources import readings as R
@@ -112,25 +112,24 @@ def forecast_store(spark: SparkSession, folder: str, refresh: bool = False,
                    out_dir: str | None = None) -> DataFrame:
     """Each home's step forecast: its newest readable stored file, else a freshly computed one.
 
-    With refresh, every trainable home is recomputed. Computed forecasts are
+    Only homes without such a file are trained; with refresh, every trainable
+    home is recomputed. Computed forecasts are
     written as JSON arrays and served from what was written.
     """
     t = Tables(spark, folder)
     homes = t.home_profiles.select("home_id")
-    tr = training(spark, folder)
-    computed = RG.recursive_forecast(tr.rows, tr.coef, tr.levels, tr.cadence)
-    if refresh:
-        need = computed
-        stored = None
-    else:
-        latest = FS.latest_readable(t.stored_forecasts).join(homes, "home_id", "left_semi")
-        need = computed.join(latest.select("home_id"), "home_id", "left_anti")
-        steps = FS.read_stored_forecasts(t.stored_forecasts).join(latest, ["home_id", "forecast_id"])
-        stored = steps.select("home_id", "step", "ts", "predicted_kwh", F.lit("stored").alias("source"))
+    latest = FS.latest_readable(t.stored_forecasts).join(homes, "home_id", "left_semi")
+    history = t.usage_history.join(homes, "home_id", "left_semi")
+    if not refresh:
+        history = history.join(latest, "home_id", "left_anti")
+    tr = train(history)
     out = out_dir or new_run_dir(spark, "forecasts")
-    written = write_forecasts(need.join(homes, "home_id", "left_semi"), out)
-    result = written.withColumn("source", F.lit("computed"))
-    return result if stored is None else stored.unionByName(result)
+    written = write_forecasts(RG.recursive_forecast(tr.rows, tr.coef, tr.levels, tr.cadence), out)
+    computed = written.withColumn("source", F.lit("computed"))
+    if refresh:
+        return computed
+    steps = FS.read_stored_forecasts(t.stored_forecasts).join(latest, ["home_id", "forecast_id"])
+    return steps.select("home_id", "step", "ts", "predicted_kwh", F.lit("stored").alias("source")).unionByName(computed)
 
 
 def train_and_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,13 @@ from hearthmeter.sources.tables import Tables
 
 
 def training(spark, folder) -> SimpleNamespace:
-    """Every training stage as lazy DataFrames sharing one plan."""
-    series = FE.ingest_training_series(Tables(spark, folder).usage_history)
+    """Every training stage for all homes of a folder."""
+    return train(Tables(spark, folder).usage_history)
+
+
+def train(usage_history: DataFrame) -> SimpleNamespace:
+    """Every training stage; tables that later stages share are computed and stored at once."""
+    series = FE.ingest_training_series(usage_history)
     table = materialize(FE.training_table(series))
     checks = materialize(FE.training_checks(series, table))
     rows = RG.ok_rows(table, checks)

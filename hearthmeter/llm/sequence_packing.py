@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmeter.llm.token_ids import WordEncoder, default_tokenizer
+from hearthmeter.llm.token_ids import default_tokenizer, shared_encoder
 from hearthmeter.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -30,7 +30,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str | None = None, size: int = 2
     tokenizer = tokenizer or default_tokenizer()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthmeter.llm.token_ids import WordEncoder, default_tokenizer
+from hearthmeter.llm.token_ids import default_tokenizer, shared_encoder
 from hearthmeter.session import new_run_dir
 
 MAGIC = 0x52504149
@@ -142,7 +142,7 @@ def write_archive(
     tokenizer = tokenizer or default_tokenizer()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         part, shard, docs, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def out() -> pa.RecordBatch:

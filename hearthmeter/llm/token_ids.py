@@ -1,9 +1,10 @@
-"""Token ids of whole texts, with every distinct word encoded once a task."""
+"""Token ids of whole texts, with every distinct word encoded once a process."""
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -63,3 +64,9 @@ class WordEncoder:
         whole = iter(self._ids([t if words is None else words[0] for t, words in zip(texts, split, strict=True)]))
         get = self.known.__getitem__
         return [next(whole).tobytes() + b"".join(map(get, words[1:] if words else ())) for words in split]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, so later tasks of an executor find the words that earlier ones encoded."""
+    return WordEncoder(path)

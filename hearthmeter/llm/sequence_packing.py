@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -27,10 +28,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def cut_pieces(documents: DataFrame, tokenizer: str | None = None, size: int = 2048) -> DataFrame:
     """Each text's ids with id 0 at its end, in pieces of at most ``size``: all but the first are full."""
-    tokenizer = tokenizer or default_tokenizer()
+    tokenizer, job = tokenizer or default_tokenizer(), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
+        encoder = shared_encoder(tokenizer, job)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []

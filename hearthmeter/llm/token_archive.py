@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -139,10 +140,10 @@ def write_archive(
     (part, shard, n_ids, data); a shard holds about ``shard_ids`` ids and at
     least one document. ``tokenizer`` defaults to a file in TOKENIZER_DIR.
     """
-    tokenizer = tokenizer or default_tokenizer()
+    tokenizer, job = tokenizer or default_tokenizer(), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
+        encoder = shared_encoder(tokenizer, job)
         part, shard, docs, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def out() -> pa.RecordBatch:

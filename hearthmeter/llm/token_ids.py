@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with every distinct word encoded once a process."""
+"""Token ids of whole texts, with every distinct word encoded once a process and job."""
 
 from __future__ import annotations
 
@@ -67,6 +67,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process, so later tasks of an executor find the words that earlier ones encoded."""
+def shared_encoder(path: str, job: str) -> WordEncoder:
+    """One encoder for all tasks of a job in this Python process; another job starts without its words."""
     return WordEncoder(path)

@@ -30,41 +30,48 @@ END = np.zeros(1, "<u4").tobytes()
 
 
 def apart(found: np.ndarray) -> np.ndarray:
-    """Of positions in ascending order, every other one of each run of neighbours, from its first on."""
+    """Of positions in ascending order, marks every other one of each run of neighbours, from its first on."""
     new = np.concatenate([[True], np.diff(found) > 1])
     start = np.maximum.accumulate(np.where(new, np.arange(len(found)), 0))
-    return found[(np.arange(len(found)) - start) % 2 == 0]
+    return (np.arange(len(found)) - start) % 2 == 0
 
 
 def compress(ids: np.ndarray, first_symbol: int, rounds: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """(rules, sequence): rule k says which two symbols ``first_symbol + k`` stands for.
 
-    Every round counts all pairs and replaces, from left to right, those that
-    occur ``least`` times or more. Pairs are counted in hashed cells; of those
-    that share a cell the last one seen is counted, the others wait for a later
-    round. It ends after ``rounds`` or when no pair is frequent.
+    Every round counts pairs and replaces, from left to right, those that occur
+    ``least`` times or more. Pairs are counted in hashed cells; of those that
+    share a cell the last one seen is counted, the others wait for a later
+    round. A pair once found rare stays so, as new neighbours always include a
+    new symbol; later rounds count only pairs that waited or are new. It ends
+    after ``rounds`` or when no pair is frequent.
     """
     sequence, rules = ids.astype(np.uint32), []
+    waiting = np.ones(len(sequence), bool)
     symbol = first_symbol
     for _ in range(rounds):
-        if len(sequence) < 2:
-            break
-        pair = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
-        cell = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
+        at = np.flatnonzero(waiting[:-1])
+        pair = sequence[at].astype(np.uint64) << np.uint64(32) | sequence[at + 1]
+        cell = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
         holder = np.zeros(TABLE, np.uint64)
         holder[cell] = pair
-        count = np.bincount(cell[holder[cell] == pair], minlength=TABLE)
-        chosen = np.flatnonzero(count >= least)
+        counted = holder[cell] == pair
+        frequent = np.bincount(cell[counted], minlength=TABLE) >= least
+        chosen = np.flatnonzero(frequent)
         if not len(chosen):
             break
+        waiting[at[counted]] = False
         name = np.zeros(TABLE, np.uint32)
         name[chosen] = symbol + np.arange(len(chosen), dtype=np.uint32)
-        at = apart(np.flatnonzero((name[cell] > 0) & (holder[cell] == pair)))
+        found = np.flatnonzero(frequent[cell] & counted)
+        found = found[apart(at[found])]
+        at, new = at[found], name[cell[found]]
         rules.append(np.stack([holder[chosen] >> np.uint64(32), holder[chosen] & np.uint64(0xFFFFFFFF)], 1).astype("<u4"))
-        sequence[at] = name[cell[at]]
+        sequence[at] = new
+        waiting[at] = waiting[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
-        sequence = sequence[keep]
+        sequence, waiting = sequence[keep], waiting[keep]
         symbol += len(chosen)
     return (np.concatenate(rules) if rules else np.zeros((0, 2), "<u4")), sequence
 

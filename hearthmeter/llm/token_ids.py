@@ -43,14 +43,11 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode many words as one text and cut its ids where the words' bytes end."""
-        groups = [[" " + w for w in words[i : i + BATCH]] for i in range(0, len(words), BATCH)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups]), strict=True):
-            ends = np.cumsum([len(w.encode()) for w in group])
-            cuts = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
-            data, at = ids.tobytes(), 0
-            for word, cut in zip(group, (4 * cuts).tolist(), strict=True):
-                self.known[word[1:]] = data[at:cut]
-                at = cut
+        groups = [words[i : i + BATCH] for i in range(0, len(words), BATCH)]
+        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups]), strict=True):
+            ends = np.cumsum([len(w) + 1 for w in map(str.encode, group)])
+            cuts = (4 * (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1)).tolist()
+            self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; null is empty."""
@@ -60,7 +57,7 @@ class WordEncoder:
         new: set[str] = set()
         for words in split:
             new.update(words[1:] if words else ())
-        self._learn([w for w in new if w not in self.known])
+        self._learn(list(new.difference(self.known)))
         whole = iter(self._ids([t if words is None else words[0] for t, words in zip(texts, split, strict=True)]))
         get = self.known.__getitem__
         return [next(whole).tobytes() + b"".join(map(get, words[1:] if words else ())) for words in split]

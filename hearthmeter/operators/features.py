@@ -12,7 +12,7 @@ whole home in one task, so a home with a huge series still spreads out:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
@@ -61,13 +61,11 @@ def framed(df: DataFrame, seq: str, columns) -> DataFrame:
         raise ValueError("BLOCK must exceed HALO_BACK so halos come from one neighbouring block")
     blk = F.floor(F.col(seq) / BLOCK)
     offset = F.pmod(F.col(seq), F.lit(BLOCK))
-    own = df.withColumn("_blk", blk).withColumn("_halo", F.lit(False))
-    back = (df.where(offset >= BLOCK - HALO_BACK).withColumn("_blk", blk + 1)
-            .withColumn("_halo", F.lit(True)))
-    ahead = (df.where((offset < HALO_FORWARD) & (F.col(seq) >= BLOCK)).withColumn("_blk", blk - 1)
-             .withColumn("_halo", F.lit(True)))
+    blocks = F.array_compact(F.array(
+        blk, F.when(offset >= BLOCK - HALO_BACK, blk + 1),
+        F.when((offset < HALO_FORWARD) & (F.col(seq) >= BLOCK), blk - 1)))
     w = Window.partitionBy("home_id", "_blk").orderBy(seq)
-    out = own.unionByName(back).unionByName(ahead)
+    out = df.withColumn("_blk", F.explode(blocks)).withColumn("_halo", F.col("_blk") != blk)
     out = out.select("*", *[fn(w).alias(name) for name, fn in columns.items()])
     return out.where(~F.col("_halo")).drop("_blk", "_halo")
 
@@ -155,11 +153,15 @@ def training_checks(series: DataFrame, table: DataFrame) -> DataFrame:
                     status.alias("status"))
 
 
-def time_split(table: DataFrame) -> DataFrame:
+def split_role() -> Column:
     """train below max(0, s - 12), a gap up to s, test from s, where s = floor(0.8 n)."""
     s, train = _split_sizes(F.col("n"))
-    role = F.when(F.col("pos") < train, "train").when(F.col("pos") < s, "gap").otherwise("test")
-    return table.select("row_id", "home_id", "pos", role.alias("role"))
+    return F.when(F.col("pos") < train, "train").when(F.col("pos") < s, "gap").otherwise("test")
+
+
+def time_split(table: DataFrame) -> DataFrame:
+    """Each row's position in its home's table and its role in training."""
+    return table.select("row_id", "home_id", "pos", split_role().alias("role"))
 
 
 def sampling_cadence(table: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Ridge regression per home (or pooled), evaluation and recursive forecasts.
 
-Fitting is split in two. Spark aggregates the sufficient statistics of each
-model (XᵀX, Xᵀy, column sums, n, Σy) with a map-side-combined `groupBy`, so
-however many rows a home has, only about F² numbers per model leave the
-executors. The only Python step solves each model's small F x F system
-(F is about twenty) in `applyInPandas`, one group per model.
+Fitting is split in two. Tasks sum the products of each model's encoded rows
+(XᵀX, Xᵀy, column sums, n, Σy) and Spark adds up these sums, so however many
+rows a home has, only about F² numbers per model and task are shuffled. Then
+each model's small F x F system (F is about twenty) is solved, one group per
+model.
 
 Forecasting folds over the step numbers with the built-in `aggregate` higher
 order function, carrying the last twelve values as state, one row per home;
@@ -13,13 +13,16 @@ no step loop runs on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.operators.features import time_split
+from hearthmeter.operators.features import split_role
 
 NUMERIC = C.NUMERIC_FEATURES
 CATEGORICAL = C.CATEGORICAL_FEATURES
@@ -32,8 +35,7 @@ def _with_model_key(df: DataFrame, pooled: bool) -> DataFrame:
 def ok_rows(table: DataFrame, checks: DataFrame) -> DataFrame:
     """training_table rows of homes that passed the checks, with their split role."""
     ok = checks.where(F.col("status") == "ok").select("home_id")
-    roles = time_split(table).select("row_id", "role")
-    return table.join(ok, "home_id", "left_semi").join(roles, "row_id")
+    return table.join(ok, "home_id", "left_semi").withColumn("role", split_role())
 
 
 def train_statistics(rows: DataFrame, pooled: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -60,12 +62,6 @@ def train_statistics(rows: DataFrame, pooled: bool = False) -> tuple[DataFrame,
     return stats, levels
 
 
-def _numeric_entries(stats_cols: dict[str, tuple[Column, Column]]) -> Column:
-    return F.array(*[F.struct(F.lit(f).alias("feature"),
-                              ((F.col(f).cast("double") - stats_cols[f][0]) / stats_cols[f][1]).alias("value"))
-                     for f in NUMERIC])
-
-
 def _wide_stats(stats: DataFrame) -> DataFrame:
     aggs = []
     for f in NUMERIC:
@@ -74,131 +70,123 @@ def _wide_stats(stats: DataFrame) -> DataFrame:
     return stats.groupBy("mk").agg(*aggs)
 
 
+def _levels_by_model(levels: DataFrame) -> DataFrame:
+    """Each model's one-hot levels in the order in which they stand in its vectors."""
+    return levels.groupBy("mk").agg(
+        F.sort_array(F.collect_list(F.struct("feature", "source_column", "level"))).alias("lv"))
+
+
+def feature_names(levels: DataFrame) -> DataFrame:
+    """(mk, names): what the values of a model's vectors are, numeric features first."""
+    names = F.concat(F.array(*[F.lit(f) for f in NUMERIC]), F.transform("lv", lambda e: e["feature"]))
+    return _levels_by_model(levels).select("mk", names.alias("names"))
+
+
 def encoded_vectors(rows: DataFrame, stats: DataFrame, levels: DataFrame, pooled: bool = False) -> DataFrame:
-    """Each row with its encoded features as an array of (feature, value).
+    """Each row with its encoded features as an array of numbers ``x``, in the order of `feature_names`.
 
     Numerics are z-scored with the model's train statistics; every one-hot
     level seen in training appears with 1 or 0, so unseen levels encode as all
     zeros.
     """
-    wide = _wide_stats(stats)
-    lv = levels.groupBy("mk").agg(F.collect_list(F.struct("source_column", "level", "feature")).alias("lv"))
+    models = _wide_stats(stats).join(_levels_by_model(levels), "mk")
     if pooled:
-        # One model key: the statistics are a single row, so every row would
-        # meet them in one task of a shuffle join; a one-row broadcast avoids it.
-        wide, lv = F.broadcast(wide), F.broadcast(lv)
-    r = _with_model_key(rows, pooled).join(wide, "mk")
-    numeric = _numeric_entries({f: (F.col(f"m_{f}"), F.col(f"s_{f}")) for f in NUMERIC})
-    r = r.join(lv, "mk", "left")
+        # One model key: every row would meet the single row of statistics in
+        # one task of a shuffle join. The row holds one entry per feature, and
+        # the solve needs the square of their number in memory.
+        models = F.broadcast(models)
+    r = _with_model_key(rows, pooled).join(models, "mk")
+    numeric = F.array(*[(F.col(f).cast("double") - F.col(f"m_{f}")) / F.col(f"s_{f}") for f in NUMERIC])
     current = F.map_from_arrays(F.array(*[F.lit(c) for c in CATEGORICAL]),
                                 F.array(*[F.col(c) for c in CATEGORICAL]))
-    onehot = F.transform(F.coalesce("lv", F.array()), lambda e: F.struct(
-        e["feature"].alias("feature"),
-        F.when(F.element_at(current, e["source_column"]) == e["level"], F.lit(1.0)).otherwise(F.lit(0.0))
-        .alias("value")))
-    return r.withColumn("x", F.concat(numeric, onehot)).drop(*[c for c in r.columns if c.startswith(("m_", "s_"))], "lv")
+    onehot = F.transform("lv", lambda e: F.when(
+        F.element_at(current, e["source_column"]) == e["level"], F.lit(1.0)).otherwise(F.lit(0.0)))
+    return r.select("row_id", "home_id", "mk", "role", "kwh_next", F.concat(numeric, onehot).alias("x"))
 
 
-def encode_features(vectors: DataFrame) -> DataFrame:
+def encode_features(vectors: DataFrame, levels: DataFrame) -> DataFrame:
     """Long form: one row per row and feature."""
-    return vectors.select("row_id", "home_id", F.inline("x")).select("row_id", "home_id", "feature", "value")
-
-
-def _make_solver(numeric: tuple, alpha: float, intercept: str):
+    named = vectors.join(feature_names(levels), "mk").select(
+        "row_id", "home_id", F.col("names").alias("feature"), F.col("x").alias("value"))
+    return named.select("row_id", "home_id", F.inline(F.arrays_zip("feature", "value")))
+
+
+def _make_summer(most_models: int = 4096):
+    """Sums of products of (1, x, y) per model over the rows of a task, built as a closure for the workers."""
+
+    def out(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        grams = pa.array([g.ravel() for g in sums.values()], pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), grams], ["mk", "gram"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            keys, y = batch.column("mk").to_numpy(), batch.column("y").to_numpy()
+            starts, values = batch.column("x").offsets.to_numpy(), batch.column("x").values.to_numpy()
+            order = np.argsort(keys, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+                if not len(at):
+                    continue
+                width = starts[at[0] + 1] - starts[at[0]]
+                z = np.column_stack([np.ones(len(at)), values[starts[at][:, None] + np.arange(width)], y[at]])
+                key = int(keys[at[0]])
+                sums[key] = sums.get(key, 0.0) + z.T @ z
+            if len(sums) > most_models:
+                yield out(sums)
+                sums = {}
+        if sums:
+            yield out(sums)
+
+    return summed
+
+
+def _make_solver(alpha: float):
     """The per-model solve, built as a closure so workers receive it by value."""
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Centred ridge normal equations for one model; the intercept is not penalised."""
-        mk = pdf["mk"].iloc[0]
-        n = float(pdf.loc[pdf["kind"] == "n", "val"].iloc[0])
-        sy = float(pdf.loc[pdf["kind"] == "y", "val"].iloc[0])
-        xs = pdf[pdf["kind"] == "x"]
-        feats = sorted(set(numeric) | set(xs["fi"]))
-        idx = {f: i for i, f in enumerate(feats)}
-        k = len(feats)
-        sx = np.zeros(k)
-        sxy = np.zeros(k)
-        g = np.zeros((k, k))
-        for fi, v in zip(xs["fi"], xs["val"]):
-            sx[idx[fi]] = v
-        xy = pdf[pdf["kind"] == "xy"]
-        for fi, v in zip(xy["fi"], xy["val"]):
-            sxy[idx[fi]] = v
-        xx = pdf[pdf["kind"] == "xx"]
-        for fi, fj, v in zip(xx["fi"], xx["fj"], xx["val"]):
-            g[idx[fi], idx[fj]] = v
-        mx = sx / n
-        my = sy / n
-        cxx = g - n * np.outer(mx, mx)
-        cxy = sxy - n * mx * my
-        w = np.linalg.solve(cxx + alpha * np.eye(k), cxy)
-        b = my - mx @ w
-        return pd.DataFrame({"mk": [mk] * (k + 1), "feature": feats + [intercept],
-                             "weight": list(w) + [b]})
+    def solve(sums: pd.DataFrame) -> pd.DataFrame:
+        """Centred ridge normal equations for one model; the intercept comes last and is not penalised."""
+        side = round(len(sums) ** 0.5)
+        g = sums.sort_values("at")["value"].to_numpy().reshape(side, side)
+        n, sx, sy = g[0, 0], g[0, 1:-1], g[0, -1]
+        w = np.linalg.solve(g[1:-1, 1:-1] - np.outer(sx, sx) / n + alpha * np.eye(side - 2), g[1:-1, -1] - sx * sy / n)
+        return pd.DataFrame({"mk": sums["mk"].iloc[0], "at": range(side - 1), "weight": [*w, (sy - sx @ w) / n]})
 
     return solve
 
 
 def fit(vectors: DataFrame) -> DataFrame:
-    """Weights and intercept per model key from the train rows' encoded vectors.
-
-    Each row's nonzero entries are paired with each other and summed per
-    (model, feature, feature). The pairs are generated and combined inside one
-    pipelined stage, so they are never stored or shuffled: only about F²
-    partial sums per model and partition leave each task. (A single aggregate
-    with one sum column per feature pair does the same arithmetic but costs
-    far more code-generation time.)
+    """(mk, at, weight): each model's weights by place in its vectors, then the intercept.
+
+    Every task sums the products of its train rows per model; only those sums,
+    about F² numbers per model and task, are shuffled.
     """
-    train = vectors.where(F.col("role") == "train").select(
-        "mk", F.col("kwh_next").alias("y"),
-        F.filter("x", lambda e: e["value"] != 0).alias("x"))
-    a = train.select("mk", "y", "x", F.explode("x").alias("a"))
-    pairs = a.select("mk", "a", F.explode("x").alias("b"))
-    xx = pairs.groupBy("mk", F.col("a.feature").alias("fi"), F.col("b.feature").alias("fj")).agg(
-        F.sum(F.col("a.value") * F.col("b.value")).alias("val")).withColumn("kind", F.lit("xx"))
-    xs = a.groupBy("mk", F.col("a.feature").alias("fi")).agg(
-        F.sum(F.col("a.value")).alias("x"), F.sum(F.col("a.value") * F.col("y")).alias("xy"))
-    tot = train.groupBy("mk").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("y").alias("sy"))
-    none = F.lit(None).cast("string")
-    parts = (xx.select("mk", "kind", "fi", "fj", "val")
-             .unionByName(xs.select("mk", F.lit("x").alias("kind"), "fi", none.alias("fj"), F.col("x").alias("val")))
-             .unionByName(xs.select("mk", F.lit("xy").alias("kind"), "fi", none.alias("fj"), F.col("xy").alias("val")))
-             .unionByName(tot.select("mk", F.lit("n").alias("kind"), none.alias("fi"), none.alias("fj"),
-                                     F.col("n").alias("val")))
-             .unionByName(tot.select("mk", F.lit("y").alias("kind"), none.alias("fi"), none.alias("fj"),
-                                     F.col("sy").alias("val"))))
-    solver = _make_solver(tuple(NUMERIC), float(C.RIDGE_ALPHA), C.INTERCEPT)
-    return parts.groupBy("mk").applyInPandas(solver, "mk bigint, feature string, weight double")
-
-
-def coefficients(weights: DataFrame, stats: DataFrame) -> DataFrame:
-    """Weights with the numeric features' mean and scale (NULL for one-hot and intercept)."""
-    return weights.join(stats, ["mk", "feature"], "left").select("mk", "feature", "mean", "scale", "weight")
-
-
-def ridge_fit(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-home models from ok rows: (coefficients, stats, levels)."""
-    stats, levels = train_statistics(rows)
-    vectors = encoded_vectors(rows, stats, levels)
-    coef = coefficients(fit(vectors), stats)
-    return coef, stats, levels
+    train = vectors.where(F.col("role") == "train").select("mk", F.col("kwh_next").cast("double").alias("y"), "x")
+    sums = train.mapInArrow(_make_summer(), "mk bigint, gram array<double>")
+    sums = sums.select("mk", F.posexplode("gram").alias("at", "value")).groupBy("mk", "at").agg(F.sum("value").alias("value"))
+    return sums.groupBy("mk").applyInPandas(_make_solver(float(C.RIDGE_ALPHA)), "mk bigint, at int, weight double")
+
+
+def coefficients(weights: DataFrame, stats: DataFrame, levels: DataFrame) -> DataFrame:
+    """Weights by feature name, with the numeric features' mean and scale (NULL for one-hot and intercept)."""
+    names = feature_names(levels).select(
+        "mk", F.posexplode(F.array_append("names", F.lit(C.INTERCEPT))).alias("at", "feature"))
+    return weights.join(names, ["mk", "at"]).join(stats, ["mk", "feature"], "left").select(
+        "mk", "at", "feature", "mean", "scale", "weight")
 
 
 def pooled_ridge_fit(rows: DataFrame) -> DataFrame:
     """One fleet-wide model over the train rows of all trainable homes together."""
     stats, levels = train_statistics(rows, pooled=True)
     vectors = encoded_vectors(rows, stats, levels, pooled=True)
-    return coefficients(fit(vectors), stats).drop("mk")
+    return coefficients(fit(vectors), stats, levels).drop("mk", "at")
 
 
 def predictions(vectors: DataFrame, coef: DataFrame) -> DataFrame:
     """intercept + Σ weight x value for each encoded row."""
-    terms = vectors.select("row_id", "mk", F.inline("x")).join(
-        coef.select("mk", "feature", "weight"), ["mk", "feature"])
-    dot = terms.groupBy("row_id").agg(F.sum(F.col("weight") * F.col("value")).alias("dot"))
-    icpt = coef.where(F.col("feature") == C.INTERCEPT).select("mk", F.col("weight").alias("b"))
-    return vectors.join(dot, "row_id", "left").join(icpt, "mk").select(
-        "row_id", "home_id", "role", "kwh_next", (F.col("b") + F.coalesce("dot", F.lit(0.0))).alias("p"))
+    weights = coef.groupBy("mk").agg(F.sort_array(F.collect_list(F.struct("at", "weight"))).alias("w"))
+    terms = F.zip_with(F.array_append("x", F.lit(1.0)), "w", lambda x, w: x * w["weight"])
+    return vectors.join(weights, "mk").select(
+        "row_id", "home_id", "role", "kwh_next", F.aggregate(terms, F.lit(0.0), lambda total, t: total + t).alias("p"))
 
 
 def ridge_evaluate(vectors: DataFrame, coef: DataFrame, checks: DataFrame) -> DataFrame:
@@ -214,6 +202,8 @@ def ridge_evaluate(vectors: DataFrame, coef: DataFrame, checks: DataFrame) -> Da
 
 VARYING = ("kwh", "lag1", "lag2", "ma3", "ma12", "hour", "dayofweek", "is_peak")
 FIXED = tuple(f for f in NUMERIC if f not in VARYING)
+#: Forecast steps gathered at a time.
+STRETCH = 256
 
 
 def recursive_forecast(rows: DataFrame, coef: DataFrame, levels: DataFrame, cadence: DataFrame) -> DataFrame:
@@ -271,6 +261,14 @@ def recursive_forecast(rows: DataFrame, coef: DataFrame, levels: DataFrame, cade
         return F.struct(kept.alias("h"), out.alias("out"))
 
     out_type = "array<struct<step:int,ts:timestamp_ntz,predicted_kwh:double>>"
-    init = F.struct(F.col("h").alias("h"), F.array().cast(out_type).alias("out"))
-    folded = st.select("home_id", F.aggregate(F.sequence(F.lit(1), F.col("steps")), init, step).alias("r"))
-    return folded.select("home_id", F.inline("r.out"))
+
+    def stretch(acc, first):
+        """Appending copies an array, so steps are gathered in short arrays first."""
+        steps = F.sequence(first, F.least(first + (STRETCH - 1), F.col("steps")))
+        done = F.aggregate(steps, F.struct(acc["h"].alias("h"), F.array().cast(out_type).alias("out")), step)
+        return F.struct(done["h"].alias("h"), F.array_append(acc["all"], done["out"]).alias("all"))
+
+    init = F.struct(F.col("h").alias("h"), F.array().cast(f"array<{out_type}>").alias("all"))
+    firsts = F.sequence(F.lit(1), F.col("steps"), F.lit(STRETCH))
+    folded = st.select("home_id", F.aggregate(firsts, init, stretch, lambda acc: F.flatten(acc["all"])).alias("r"))
+    return folded.select("home_id", F.inline("r"))

@@ -1,4 +1,7 @@
-"""Training jobs over a folder of tables: features, checks, ridge models and forecasts."""
+"""Training jobs over a folder of tables: features, checks, ridge models and forecasts.
+
+Jobs that encode or fit store their shared stages before they return.
+"""
 
 from __future__ import annotations
 
@@ -18,18 +21,24 @@ def training(spark, folder) -> SimpleNamespace:
     return train(Tables(spark, folder).usage_history)
 
 
-def train(usage_history: DataFrame) -> SimpleNamespace:
-    """Every training stage; tables that later stages share are computed and stored at once."""
+def encode(usage_history: DataFrame) -> SimpleNamespace:
+    """The stages up to encoded rows; tables that later stages share are computed and stored at once."""
     series = FE.ingest_training_series(usage_history)
     table = materialize(FE.training_table(series))
     checks = materialize(FE.training_checks(series, table))
     rows = RG.ok_rows(table, checks)
     stats, levels = RG.train_statistics(rows)
     vectors = materialize(RG.encoded_vectors(rows, stats, levels))
-    coef = materialize(RG.coefficients(RG.fit(vectors), stats))
-    cadence = FE.sampling_cadence(table)
     return SimpleNamespace(series=series, table=table, checks=checks, rows=rows, stats=stats,
-                           levels=levels, vectors=vectors, coef=coef, cadence=cadence)
+                           levels=levels, vectors=vectors)
+
+
+def train(usage_history: DataFrame) -> SimpleNamespace:
+    """Every training stage: encoded rows, fitted coefficients and each home's sampling cadence."""
+    t = encode(usage_history)
+    t.coef = materialize(RG.coefficients(RG.fit(t.vectors), t.stats, t.levels))
+    t.cadence = FE.sampling_cadence(t.table)
+    return t
 
 
 def ingest_training_series(spark, folder) -> DataFrame:
@@ -66,7 +75,8 @@ def sampling_cadence(spark, folder) -> DataFrame:
 
 
 def encode_features(spark, folder) -> DataFrame:
-    return RG.encode_features(training(spark, folder).vectors)
+    t = encode(Tables(spark, folder).usage_history)
+    return RG.encode_features(t.vectors, t.levels)
 
 
 def ridge_fit(spark, folder) -> DataFrame:

@@ -114,9 +114,15 @@ def truncate_ts(ts, unit: str) -> Column:
     return F.when(t.isNotNull(), made)
 
 
+def iso_text(ts) -> Column:
+    """yyyy-MM-ddTHH:mm:ss of a naive timestamp's own clock; `date_format` would go through the session zone."""
+    text = col(ts).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+
+
 def iso_utc(ts) -> Column:
     """yyyy-MM-ddTHH:mm:ss+00:00 for a naive UTC timestamp."""
-    return F.concat(F.date_format(col(ts), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    return F.concat(iso_text(ts), F.lit("+00:00"))
 
 
 def hour_label(h) -> Column:

@@ -1,23 +1,26 @@
 """Jobs that persist tables: uploads, validated readings, models and forecasts.
 
-Each run writes below a fresh folder under the session's shared checkpoint
-root (`spark.checkpoint.dir`) and returns what it wrote, read back from
+Each run writes to the folder given, or a fresh one under the session's shared
+checkpoint root (`spark.checkpoint.dir`), and returns what it wrote, read back from
 storage, so the result is exactly what later readers will see.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.functions.exprs import parse_local_ts
+from hearthmeter.functions.exprs import iso_text, parse_local_ts
 from hearthmeter.operators import ridge as RG
 from hearthmeter.plans.training_jobs import train, training
 from hearthmeter.session import materialize, new_run_dir
 from hearthmeter.sources import forecasts as FS
 from hearthmeter.sources import readings as R
 from hearthmeter.sources import uploads as U
+from hearthmeter.sources.paths import path_exists
 from hearthmeter.sources.tables import Tables
 
 FORECAST_FILE_SCHEMA = "home_id bigint, forecast array<struct<timestamp:string,predicted_kwh:double>>"
@@ -90,19 +93,21 @@ def model_store(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return write_models(coefficient_table(t.coef, t.levels), out)
 
 
-def write_forecasts(forecast: DataFrame, path: str) -> DataFrame:
-    """Write each home's steps as one JSON array of {timestamp, predicted_kwh}; read back by schema.
+def write_forecasts(forecast: DataFrame, path: str) -> None:
+    """Write each home's steps as one JSON array of {timestamp, predicted_kwh}.
 
     The path must not exist yet: existing data is never replaced.
     """
-    entry = F.struct(F.col("step"), F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
-                     F.col("predicted_kwh"))
+    entry = F.struct(F.col("step"), iso_text("ts").alias("timestamp"), F.col("predicted_kwh"))
     files = forecast.groupBy("home_id").agg(F.sort_array(F.collect_list(entry)).alias("e")).select(
         "home_id", F.transform("e", lambda x: F.struct(x["timestamp"].alias("timestamp"),
                                                        x["predicted_kwh"].alias("predicted_kwh"))).alias("forecast"))
     files.write.mode("errorifexists").json(path)
-    back = forecast.sparkSession.read.schema(FORECAST_FILE_SCHEMA).json(path)
-    steps = back.select("home_id", F.posexplode("forecast").alias("p", "e"))
+
+
+def written_steps(files: DataFrame) -> DataFrame:
+    """home_id, step, ts and predicted_kwh of forecasts in the form that `write_forecasts` gives them."""
+    steps = files.select("home_id", F.posexplode("forecast").alias("p", "e"))
     return steps.select("home_id", (F.col("p") + 1).cast("int").alias("step"),
                         parse_local_ts(F.col("e.timestamp"), with_seconds=True).alias("ts"),
                         F.col("e.predicted_kwh").alias("predicted_kwh"))
@@ -110,24 +115,32 @@ def write_forecasts(forecast: DataFrame, path: str) -> DataFrame:
 
 def forecast_store(spark: SparkSession, folder: str, refresh: bool = False,
                    out_dir: str | None = None) -> DataFrame:
-    """Each home's step forecast: its newest readable stored file, else a freshly computed one.
+    """Each home's step forecast: its newest readable stored file, else a computed one.
 
-    Only homes without such a file are trained; with refresh, every trainable
-    home is recomputed. Computed forecasts are
-    written as JSON arrays and served from what was written.
+    Computed forecasts are written below `out_dir` (default: a new folder), a
+    subfolder for each call, and served from there. A later call with the same
+    folder trains only homes that have neither a stored file nor a computed
+    forecast. With refresh, every trainable home is computed anew and only
+    these forecasts are returned.
     """
     t = Tables(spark, folder)
+    out = out_dir or new_run_dir(spark, "forecasts")
     homes = t.home_profiles.select("home_id")
     latest = FS.latest_readable(t.stored_forecasts).join(homes, "home_id", "left_semi")
     history = t.usage_history.join(homes, "home_id", "left_semi")
+    written = spark.read.schema(f"{FORECAST_FILE_SCHEMA}, run bigint")
     if not refresh:
         history = history.join(latest, "home_id", "left_anti")
+        if path_exists(spark, out):
+            history = history.join(written.json(out).select("home_id"), "home_id", "left_anti")
     tr = train(history)
-    out = out_dir or new_run_dir(spark, "forecasts")
-    written = write_forecasts(RG.recursive_forecast(tr.rows, tr.coef, tr.levels, tr.cadence), out)
-    computed = written.withColumn("source", F.lit("computed"))
+    run = time.time_ns()
+    write_forecasts(RG.recursive_forecast(tr.rows, tr.coef, tr.levels, tr.cadence), f"{out}/run={run}")
+    files = written.json(out)
     if refresh:
-        return computed
+        return written_steps(files.where(F.col("run") == run)).withColumn("source", F.lit("computed"))
+    newest = files.join(latest, "home_id", "left_anti").groupBy("home_id").agg(F.max_by("forecast", "run").alias("forecast"))
+    computed = written_steps(newest.join(homes, "home_id", "left_semi")).withColumn("source", F.lit("computed"))
     steps = FS.read_stored_forecasts(t.stored_forecasts).join(latest, ["home_id", "forecast_id"])
     return steps.select("home_id", "step", "ts", "predicted_kwh", F.lit("stored").alias("source")).unionByName(computed)
 
@@ -141,8 +154,9 @@ def train_and_forecast(spark: SparkSession, folder: str, out_dir: str | None = N
     out = out_dir or new_run_dir(spark, "training")
     t = training(spark, folder)
     write_models(coefficient_table(t.coef, t.levels), f"{out}/models")
-    written = write_forecasts(RG.recursive_forecast(t.rows, t.coef, t.levels, t.cadence), f"{out}/forecasts")
-    steps = written.groupBy("home_id").agg(F.count(F.lit(1)).cast("int").alias("forecast_steps"))
+    write_forecasts(RG.recursive_forecast(t.rows, t.coef, t.levels, t.cadence), f"{out}/forecasts")
+    written = spark.read.schema(FORECAST_FILE_SCHEMA).json(f"{out}/forecasts")
+    steps = written_steps(written).groupBy("home_id").agg(F.count(F.lit(1)).cast("int").alias("forecast_steps"))
     ev = RG.ridge_evaluate(t.vectors, t.coef, t.checks).select("home_id", "mae", "mape")
     ok = F.col("status") == "ok"
     return (t.checks.join(ev, "home_id", "left").join(steps, "home_id", "left")

@@ -109,11 +109,14 @@ def energy_api_rows(deliveries: DataFrame, home_id: int | None = None,
     label = F.coalesce(strip_ws("appliance"), F.lit(""))
     if appliance is not None:
         rows = rows.where(strip_ws("appliance") == strip_ws(F.lit(appliance)))
+    two_digits = lambda n: F.lpad(n.cast("string"), 2, "0")
+    date = F.concat(F.month("ts"), F.lit("/"), F.dayofmonth("ts"), F.lit("/"), two_digits(F.year("ts") % 100))
+    time = F.concat(F.hour("ts"), F.lit(":"), two_digits(F.minute("ts")))
     return rows.select(
         "reading_id",
         F.coalesce(F.col("home_id").cast("string"), F.lit("")).alias("home_id"),
-        F.coalesce(F.date_format("ts", "M/d/yy"), F.lit("")).alias("date"),
-        F.coalesce(F.date_format("ts", "H:mm"), F.lit("")).alias("time"),
+        F.coalesce(date, F.lit("")).alias("date"),
+        F.coalesce(time, F.lit("")).alias("time"),
         label.alias("appliance"),
         F.coalesce("kwh", F.lit(0.0)).alias("kwh"),
         F.coalesce(strip_ws("tou_period"), F.lit("")).alias("tou_period"),

@@ -1,10 +1,12 @@
 """Main text of web pages by a site style tree.
 
-The pages of a host are merged into one tree of elements. An element whose
-layout and text hardly vary between pages carries little information: its
-importance is the entropy of what it holds, over the pages that have it.
-Branches of low importance, and elements that state a side role by their name or
-class, are removed from each page; what is left is its main text.
+The pages of a host are merged into one tree of elements with their texts as
+leaves. An element whose layout and text hardly vary between pages carries
+little information: its importance is the entropy of what it holds, over the
+pages that have it. A text that most pages repeat in the same element carries
+little too. Branches and texts of low importance, and elements that state a side
+role by their name or class, are removed from each page; what is left is its
+main text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hearthmeter.llm.batches import append_results
 from hearthmeter.llm.html_blocks import read_page
-from hearthmeter.session import new_run_dir
+from hearthmeter.session import materialize, new_run_dir
 
 MAIN = {"article", "main"}
 SIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "noscript", "template", "svg", "object", "head"}
@@ -38,6 +41,20 @@ def host_of(url: str | Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
+def number(*parts: str | bytes) -> int:
+    """A 64-bit number for an element or text."""
+    h = blake2b(digest_size=8)
+    for part in parts:
+        h.update(part if isinstance(part, bytes) else f"{part}\n".encode("utf-8", "surrogatepass"))
+    return int.from_bytes(h.digest(), "little", signed=True)
+
+
+@lru_cache(1 << 14)
+def elements(path: tuple[str, ...]) -> tuple[int, ...]:
+    """The numbers of the elements on a path, from the outside in."""
+    return tuple(number("\n".join(path[:k])) for k in range(1, len(path) + 1))
+
+
 def side(path: tuple[str, ...]) -> bool:
     """Whether an element on the path states a side role. A header within an article belongs to it."""
     within = False
@@ -54,59 +71,69 @@ def is_main(path: tuple[str, ...]) -> bool:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, element, holds, n): how many pages of a host have an element with the same layout and text.
+    """(host, element, text, holds, n): how many pages of a host have an element with the same layout and text.
 
-    Each page adds one row an element, counted within the batch before the
-    shuffle, so a host with most of the pages is no burden to one task.
+    Rows with ``text`` count the pages that have that text right in the element.
+    Pages with the same story (what lies in article or main elements, else all
+    outside side elements) count once, so copies of a page don't make its story
+    look like a part of the site's layout.
     """
+    names = ["host", "element", "text", "holds", "story"]
+    schema = pa.schema([("host", pa.string()), *((c, pa.int64()) for c in names[1:])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            seen: set = set()
             for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                holds: dict[str, blake2b] = {}
-                for path, text in read_page(source).blocks:
-                    for depth in range(1, len(path) + 1):
-                        if is_main(path[:depth]):
-                            break
-                        own = holds.setdefault("\n".join(path[:depth]), blake2b(digest_size=8))
-                        own.update(f"{path[depth:]}\n{text}\n".encode("utf-8", "surrogatepass"))
-                seen.update((host, element, int.from_bytes(h.digest(), "little", signed=True)) for element, h in holds.items())
-            rows = [(*k, n) for k, n in seen.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "element", "holds", "n"), r, strict=True)) for r in rows], pa.schema(
-                [("host", pa.string()), ("element", pa.string()), ("holds", pa.int64()), ("n", pa.int64())]))
-
-    found = pages.select(host_of("url").alias("host"), "html").mapInArrow(run, "host string, element string, holds long, n long")
-    return found.groupBy("host", "element", "holds").agg(F.sum("n").alias("n"))
+                blocks = read_page(source).blocks
+                inner = [b for b in blocks if not side(b[0])]
+                story = number(*(text for _, text in [b for b in inner if is_main(b[0])] or inner))
+                holds: dict[int, blake2b] = {}
+                for path, text in blocks:
+                    leaf, ids = number(text), elements(path)
+                    seen.add((host, ids[-1] if ids else 0, leaf, None, story))
+                    for depth, element in enumerate(ids, 1):
+                        below = number("\n".join(path[depth:])) if depth < len(path) else 0
+                        holds.setdefault(element, blake2b(digest_size=8)).update(b"%d %d\n" % (below, leaf))
+                seen.update((host, element, None, int.from_bytes(h.digest(), "little", signed=True), story) for element, h in holds.items())
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*seen) if seen else [[]] * 5, schema, strict=True)], schema=schema)
+
+    found = pages.select(host_of("url").alias("host"), "html").mapInArrow(run, "host string, element long, text long, holds long, story long")
+    return found.distinct().groupBy("host", "element", "text", "holds").agg(F.count("*").alias("n"))
 
 
 def unimportant(tree: DataFrame, least_pages: int, least_importance: float) -> DataFrame:
-    """(host, dull): the host's elements of low importance.
+    """(host, dull): the host's elements, and texts in elements, of low importance.
 
     Importance is the entropy of what the element holds over its m pages, to the
-    base m: 0 where all pages agree, 1 where no two do. Elements seen on fewer
+    base m: 0 where all pages agree, 1 where no two do. A text on n of them has
+    the share of one such page in it, 1 - log(n) / log(m). Elements seen on fewer
     than ``least_pages`` pages are important.
     """
     m = F.sum("n")
     entropy = F.log(m) - F.sum(F.col("n") * F.log("n")) / m
-    by_element = tree.groupBy("host", "element").agg(m.alias("m"), (entropy / F.log(m)).alias("importance"))
-    low = by_element.where((F.col("m") >= least_pages) & (F.col("importance") < least_importance))
-    return low.groupBy("host").agg(F.collect_list("element").alias("dull"))
+    by_element = tree.where("text is null").groupBy("host", "element").agg(m.alias("m"), (entropy / F.log(m)).alias("importance")).where(F.col("m") >= least_pages)
+    # A text on fewer pages is important whatever m is.
+    often = tree.where(F.col("text").isNotNull() & (F.log("n") > (1 - least_importance) * F.log(F.lit(least_pages)))).select("host", "element", "text", "n")
+    texts = often.join(by_element, ["host", "element"]).where(1 - F.log("n") / F.log("m") < least_importance)
+    low = by_element.where(F.col("importance") < least_importance).select("host", "element", F.lit(None).cast("long").alias("text"))
+    return low.unionByName(texts.select("host", "element", "text")).groupBy("host").agg(F.collect_list(F.struct("element", "text")).alias("dull"))
 
 
 def main_text(pages: DataFrame, keeps: list[str] | None = None, least_pages: int = 8, least_importance: float = 0.3) -> DataFrame:
     """The main text of each page and its length in code points.
 
-    ``pages`` has url and html. Where a page marks an article or main element,
-    its text is what lies in it, else all of the page; side elements and, outside
-    the marked part, elements of low importance are removed. Blocks are joined
-    by an empty line. A null or empty page has an empty text. Returns the
-    columns ``keeps`` (default all; those named like a result are replaced).
+    ``pages`` has url and html. Elements and texts of low importance and side
+    elements are removed, within article and main elements and outside them.
+    Blocks are joined by an empty line. A null or empty page has an empty text.
+    Returns the columns ``keeps`` (default all; those named like a result are
+    replaced).
     """
     spark = pages.sparkSession
     keeps = pages.columns if keeps is None else keeps
     stored = new_run_dir(spark, "site-style")
-    unimportant(style_tree(pages), least_pages, least_importance).write.parquet(stored)
+    tree = materialize(style_tree(pages))
+    unimportant(tree, least_pages, least_importance).write.parquet(stored)
     # The stored table has a known size: Spark broadcasts it if small and shuffles otherwise.
     dull = spark.read.parquet(stored).select(F.col("host").alias("_host"), F.col("dull").alias("_dull"))
     joined = pages.withColumn("_host", host_of("url")).join(dull, "_host", "left")
@@ -115,12 +142,11 @@ def main_text(pages: DataFrame, keeps: list[str] | None = None, least_pages: int
         def run(sources: list, dull: list) -> list[list]:
             out = []
             for source, low in zip(sources, dull, strict=True):
-                low = set(low or ())
-                blocks = read_page(source).blocks
-                if marked := [b for b in blocks if is_main(b[0])]:
-                    blocks = marked
-                elif low:
-                    blocks = [b for b in blocks if not any("\n".join(b[0][:k]) in low for k in range(1, len(b[0]) + 1))]
+                branches = {d["element"] for d in low or () if d["text"] is None}
+                texts = {(d["element"], d["text"]) for d in low or () if d["text"] is not None}
+                blocks = [b for b in read_page(source).blocks if branches.isdisjoint(elements(b[0]))]
+                if texts:
+                    blocks = [b for b in blocks if ((elements(b[0]) or (0,))[-1], number(b[1])) not in texts]
                 out.append("\n\n".join(text for path, text in blocks if not side(path)))
             return [out, [len(t) for t in out]]
 

@@ -55,21 +55,55 @@ def elements(path: tuple[str, ...]) -> tuple[int, ...]:
     return tuple(number("\n".join(path[:k])) for k in range(1, len(path) + 1))
 
 
-def side(path: tuple[str, ...]) -> bool:
-    """Whether an element on the path states a side role. A header within an article belongs to it."""
+@lru_cache(1 << 14)
+def side_element(path: tuple[str, ...]) -> bool:
+    """Whether the name of an element on the path states a side role. A header within an article belongs to it; a form may hold a whole page."""
     within = False
     for element in path:
-        name, _, words = element.partition(" ")
-        if name in SIDE and not (within and name == "header") or SIDE_WORDS.search(words):
+        name = element.split(" ", 1)[0]
+        if name in SIDE and name != "form" and not (within and name == "header"):
             return True
         within |= name in MAIN
     return False
 
 
+@lru_cache(1 << 14)
+def side_words(path: tuple[str, ...]) -> tuple[tuple[int, bool], ...]:
+    """(depth, whole) of the elements on the path that are forms or have a side word; ``whole``: as a whole class, id or role."""
+    found = []
+    for depth, element in enumerate(path, 1):
+        name, _, words = element.partition(" ")
+        whole = any(SIDE_WORDS.fullmatch(w) for w in words.split())
+        if name not in ("html", "body") and (whole or name not in MAIN and (name == "form" or SIDE_WORDS.search(words))):
+            found.append((depth, whole))
+    return tuple(found)
+
+
 def is_main(path: tuple[str, ...]) -> bool:
     return any(e.split(" ", 1)[0] in MAIN or "role main" in e for e in path)
 
 
+def without_sides(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+    """The texts outside side elements.
+
+    An element with most of the text is a side element only if a whole class
+    says so and text remains outside it: classes like has-sidebar tell what a
+    page has, not what the element is.
+    """
+    blocks = [b for b in blocks if not side_element(b[0])]
+    if not any(side_words(path) for path, _ in blocks):
+        return [text for _, text in blocks]
+    size: Counter = Counter()
+    for path, text in blocks:
+        for depth in range(len(path) + 1):
+            size[path[:depth]] += len(text)
+
+    def left(by_class: bool) -> list[str]:
+        return [text for path, text in blocks if not any(whole and by_class or 2 * size[path[:depth]] <= size[()] for depth, whole in side_words(path))]
+
+    return left(True) or left(False)
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, element, text, holds, n): how many pages of a host have an element with the same layout and text.
 
@@ -86,7 +120,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             seen: set = set()
             for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 blocks = read_page(source).blocks
-                inner = [b for b in blocks if not side(b[0])]
+                inner = [b for b in blocks if not side_element(b[0])]
                 story = number(*(text for _, text in [b for b in inner if is_main(b[0])] or inner))
                 holds: dict[int, blake2b] = {}
                 for path, text in blocks:
@@ -147,7 +181,7 @@ def main_text(pages: DataFrame, keeps: list[str] | None = None, least_pages: int
                 blocks = [b for b in read_page(source).blocks if branches.isdisjoint(elements(b[0]))]
                 if texts:
                     blocks = [b for b in blocks if ((elements(b[0]) or (0,))[-1], number(b[1])) not in texts]
-                out.append("\n\n".join(text for path, text in blocks if not side(path)))
+                out.append("\n\n".join(without_sides(blocks)))
             return [out, [len(t) for t in out]]
 
         return run

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,30 @@ from hearthmeter.session import materialize
 
 #: Hashes in a sketch, and how many of them have inverted lists.
 SKETCH, LISTED = 64, 16
-#: A list with more texts is common. Common lists serve texts with at least COMMON_SHARE common values among the
-#: listed; two alike texts with fewer share uncommon values but for a chance below one in 100,000.
-COMMON, COMMON_SHARE = 200, 5
+#: A list with more texts is common. Common lists serve only texts with many common values.
+COMMON = 200
+#: Most pairs of alike texts that a step may miss, of all such pairs.
+LOSS = 1e-6
 #: Texts of a group that are compared at a time.
 BLOCK = 512
 #: Least estimated overlap: a true overlap of 0.75 is estimated lower about once in 100,000 pairs.
 LEAST_ESTIMATE = 0.4
 
 
+def least_shared(values: int, percent: int) -> int:
+    """How many of their smallest ``values`` hashes two texts share, but for LOSS of the pairs that are alike by ``percent``.
+
+    The worst case is a long text and a part of it: each hash of the whole is in
+    the part with that chance.
+    """
+    p, below = percent / 100, 0.0
+    for shared in range(values):
+        below += comb(values, shared) * p**shared * (1 - p) ** (values - shared)
+        if below > LOSS:
+            return shared
+    return values
+
+
 def shingle_sets(texts: list[str | None], size: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's runs of ``size`` words; a shorter text is one run."""
     for part in buffers(texts, lower=True):
@@ -138,13 +154,19 @@ def group_links(rows: DataFrame, value: str, sets_of: Callable[[list], list[np.n
     return together.mapInArrow(run, "block long, doc_id long, root long")
 
 
-def candidate_blocks(classes: DataFrame) -> DataFrame:
-    """(block, doc_id): texts to compare with each other, from the inverted lists of sketch values."""
-    listed = classes.select("doc_id", F.posexplode(F.sequence(F.lit(0), F.least(F.lit(LISTED), "n_shingles") - 1)).alias("at", "_"), "sketch")
-    entries = listed.select("doc_id", F.xxhash64(F.substr("sketch", F.col("at") * 8 + 1, F.lit(8))).alias("value"))
+def candidate_blocks(classes: DataFrame, percent: int) -> DataFrame:
+    """(block, doc_id): texts to compare with each other, from the inverted lists of sketch values.
+
+    Two alike texts share an uncommon value, or all that they share are common.
+    So common lists serve the texts with as many common values as alike texts
+    share, which for short texts is ``percent`` of their shingles.
+    """
+    listed = classes.select("doc_id", F.posexplode(F.sequence(F.lit(0), F.least(F.lit(LISTED), "n_shingles") - 1)).alias("at", "_"), "sketch", "n_shingles")
+    entries = listed.select("doc_id", "n_shingles", F.xxhash64(F.substr("sketch", F.col("at") * 8 + 1, F.lit(8))).alias("value"))
     lists = materialize(entries.groupBy("value").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1"))
     members = entries.join(lists, "value")
-    often = members.where(F.col("n") > COMMON).groupBy("doc_id").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= COMMON_SHARE)
+    often = members.where(F.col("n") > COMMON).groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_common"))
+    often = often.where(F.col("n_common") >= F.least(F.lit(least_shared(LISTED, percent)), F.ceil(F.col("n_shingles") * percent / 100)))
     common = members.where(F.col("n") > COMMON).join(often, "doc_id", "left_semi")
     groups = members.where(F.col("n") <= COMMON).unionByName(common).select("hub", "doc_id").distinct()
     groups = materialize(groups)
@@ -185,7 +207,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     signed = materialize(signatures(documents, size))
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
     classes = materialize(classes.select("digest", "first.*"))
-    blocks = candidate_blocks(classes)
+    blocks = candidate_blocks(classes, percent)
 
     def estimated(shared: np.ndarray, length: np.ndarray) -> np.ndarray:
         return shared >= LEAST_ESTIMATE * (length[:, None] + length[None, :] - shared)

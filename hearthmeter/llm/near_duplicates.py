@@ -32,8 +32,6 @@ COMMON = 200
 LOSS = 1e-6
 #: Texts of a group that are compared at a time.
 BLOCK = 512
-#: Least estimated overlap: a true overlap of 0.75 is estimated lower about once in 100,000 pairs.
-LEAST_ESTIMATE = 0.4
 
 
 def least_shared(values: int, percent: int) -> int:
@@ -209,8 +207,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     classes = materialize(classes.select("digest", "first.*"))
     blocks = candidate_blocks(classes, percent)
 
+    least = least_shared(SKETCH, percent)
+    least_estimate = least / (2 * SKETCH - least)
+
     def estimated(shared: np.ndarray, length: np.ndarray) -> np.ndarray:
-        return shared >= LEAST_ESTIMATE * (length[:, None] + length[None, :] - shared)
+        return shared >= least_estimate * (length[:, None] + length[None, :] - shared)
 
     def exact(shared: np.ndarray, length: np.ndarray) -> np.ndarray:
         return 100 * shared >= percent * (length[:, None] + length[None, :] - shared)

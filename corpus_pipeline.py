@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmeter.llm import decontamination, line_quality, near_duplicates, pseudonyms, sequence_packing
-from hearthmeter.session import new_run_dir
+from hearthmeter.session import materialize, new_run_dir
 
 
 def rows_with(docs: DataFrame, *columns: str) -> DataFrame:
@@ -26,9 +26,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near copies, and one row of a document that is repeated."""
+    rows = near_duplicates.marked_rows(docs).where("n_shingles > 0").groupBy(F.col("key").alias("_key"))
+    found = materialize(rows.agg(F.first("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept"))
+    keyed, repeated = docs.withColumn("_key", near_duplicates.row_key()), found.where("kept")
+    left = keyed.join(found, "_key", "left_anti")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return left.select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmeter.llm.words import buffers
@@ -66,18 +66,23 @@ def shingle_sets(texts: list[str | None], size: int = 5) -> Iterator[np.ndarray]
         yield from np.split(h[new], np.cumsum(np.bincount(owner[new], minlength=part.count))[:-1])
 
 
+def row_key() -> Column:
+    """A number for a row's doc_id and text, so that rows without an id or with a repeated one can be told apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def signatures(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, the digest of the full set, and the sketch."""
+    """doc_id, key, n_shingles, the digest of the full set, and the sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text").to_pylist(), size))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column("doc_id"), batch.column("key"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()), pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "digest", "sketch"])
+                ["doc_id", "key", "n_shingles", "digest", "sketch"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, sketch binary")
+    return documents.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text").mapInArrow(run, "doc_id long, key long, n_shingles long, digest binary, sketch binary")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -192,21 +197,29 @@ def components(links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component_id")
 
 
-def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each text.
+def text_classes(signed: DataFrame) -> DataFrame:
+    """digest, doc_id, key, n_shingles and sketch of the first of each set of equal texts.
 
-    Texts are linked where the shingles they share are ``percent`` of all they
-    have; ``component_id`` is the smallest doc_id that links lead to and ``kept``
-    marks that text. Words are runs of characters other than ASCII white space;
-    the case of A to Z is ignored. A text without words is linked with nothing.
-    ``documents`` has integer doc_id, not null, and text. Rows that repeat a
-    doc_id count as one text each and get the same component if alike.
+    The first has the smallest doc_id. Where no row has one, or another text has
+    the same, a number from 2^62 made from the text stands for it.
     """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "n_shingles", "sketch")).alias("first")
+    classes = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.doc_id", "first.key", "first.n_shingles", "first.sketch"))
+    shared = classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("digest").alias("_owner")).where("n > 1 and doc_id is not null")
+    shared = materialize(shared.drop("n"))
+    own = F.col("doc_id")
+    if not shared.isEmpty():
+        classes = classes.join(shared, "doc_id", "left")
+        own = F.when(F.coalesce(F.col("_owner") == F.col("digest"), F.lit(True)), own)
+    made = F.xxhash64("digest").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return classes.select("digest", F.coalesce(own, made).alias("doc_id"), "key", "n_shingles", "sketch")
+
+
+def marked_rows(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """The columns of ``near_duplicates`` and each row's key."""
     signed = materialize(signatures(documents, size))
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
-    classes = materialize(classes.select("digest", "first.*"))
+    classes = text_classes(signed)
     blocks = candidate_blocks(classes, percent)
-
     least = least_shared(SKETCH, percent)
     least_estimate = least / (2 * SKETCH - least)
 
@@ -221,14 +234,32 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     groups = candidates.select(F.xxhash64("block", "root").alias("block"), "doc_id")
     # Groups with the same texts are read once.
     groups = groups.groupBy("block").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("content")).dropDuplicates(["n", "content"]).select("block").join(groups, "block")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(groups, "doc_id")
+    texts = documents.select(row_key().alias("key"), "text").join(groups.join(classes.select("doc_id", "key"), "doc_id"), "key")
     links = group_links(texts, "text", lambda rows: list(shingle_sets(rows, size)), exact)
     found = components(links)
-    of_class = classes.select("digest", F.col("doc_id").alias("_first")).join(found.withColumnRenamed("doc_id", "_first"), "_first", "left")
-    of_class = of_class.select("digest", F.coalesce("component_id", "_first").alias("component_id"))
-    out = signed.select("doc_id", "n_shingles", "digest").join(of_class, "digest", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    of_class = classes.select("digest", F.col("doc_id").alias("_first"), F.col("key").alias("_key")).join(found.withColumnRenamed("doc_id", "_first"), "_first", "left")
+    component = F.coalesce("component_id", "_first")
+    of_class = of_class.select("digest", component.alias("component_id"), F.when(component == F.col("_first"), F.col("_key")).alias("_key"))
+    out = signed.select("doc_id", "key", "n_shingles", "digest").join(of_class, "digest", "left")
+    has_words = F.col("n_shingles") > 0
+    component = F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id"))
+    kept = F.when(has_words, F.coalesce(F.col("key") == F.col("_key"), F.lit(False))).otherwise(True)
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "key")
+
+
+def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for each text.
+
+    Texts are linked where the shingles they share are ``percent`` of all they
+    have; ``component_id`` is the smallest doc_id that links lead to and ``kept``
+    marks that text. Words are runs of characters other than ASCII white space;
+    the case of A to Z is ignored. A text without words is linked with nothing.
+    ``documents`` has integer doc_id and text. Rows without a doc_id take part
+    and are kept only where no text alike has one; their group then has a number
+    from 2^62. The same goes for a second text under one doc_id. Rows that
+    repeat both doc_id and text are marked alike.
+    """
+    return marked_rows(documents, size, percent).drop("key")
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

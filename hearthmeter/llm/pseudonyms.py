@@ -25,10 +25,15 @@ OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![\p{{L}}0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
 ISO_DATE = r"(?<![0-9/.-])(?:1[0-9]|2[01])[0-9]{2}([-/.])[01][0-9]\1[0-3][0-9](?![0-9])"
 DAY_DATE = r"(?<![0-9/.-])[0-3][0-9]([-/.])[0-3][0-9]\2(?:1[0-9]|2[01])[0-9]{2}(?![0-9])"
-PHONE = r"(?<![\p{L}0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![\p{L}0-9])\+[0-9]{8,15}(?![0-9])"
+PHONE = r"(?<![\p{L}0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![\p{L}0-9])\+[0-9](?:[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]){7,14}(?![0-9])"
 SOCIAL = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
-CARD = r"(?<![\p{L}0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PATTERN = "|".join([EMAIL, SECRET, IPV4, ISO_DATE, DAY_DATE, PHONE, SOCIAL, CARD])
+#: From each group of digits on, the longest run that may hold a card number.
+CARD_RUN = r"(?<![\p{L}0-9])(?=([0-9](?:[ -]?[0-9]){12,18})(?![0-9]))"
+CARD_ALONE = r"(?<![\p{L}0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"
+#: How cards are usually written, and the first digits and lengths that issuers use.
+CARD_SHAPE = r"^(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})$"
+ISSUED = r"^(?:4(?:.{12}|.{15}|.{18})|(?:5[1-5]|2[2-7]).{14}|3[47].{13}|3(?:0[0-5]|[689]).{11,16}|(?:35|6).{14,17}|(?:5[06-8]|6).{11,17})$"
+PATTERN = "|".join([EMAIL, SECRET, IPV4, ISO_DATE, DAY_DATE, PHONE, SOCIAL])
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -97,6 +102,25 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def cards(text: Column) -> Column:
+    """The card numbers in a text, as written.
+
+    Other numbers may stand next to a card, so every row of whole digit groups
+    is tried. Its check digit must be valid, and it must be written like a card,
+    start like one, or stand alone. One that holds a usual card is left out.
+    """
+    def parts(run: Column) -> Column:
+        return F.array(*(F.regexp_extract(run, rf"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(19, 12, -1)))
+
+    def valid(value: Column) -> Column:
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        return (value != "") & (value.rlike(CARD_SHAPE) | digits.rlike(ISSUED) | F.array_contains(F.regexp_extract_all(text, F.lit(CARD_ALONE), F.lit(0)), value)) & (luhn_sum(digits) % 10 == 0)
+
+    found = F.filter(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(CARD_RUN), F.lit(1)), parts))), valid)
+    usual = lambda all: F.filter(all, lambda v: v.rlike(CARD_SHAPE))
+    return let(found, lambda all: let(usual(all), lambda u: F.filter(all, lambda v: ~F.exists(u, lambda w: (v != w) & v.contains(w)))))
+
+
 def fill_digits(shape: Column, digits: Column) -> Column:
     """``shape`` with its digits replaced, in order, by ``digits``."""
 
@@ -188,16 +212,21 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     is replaced. ``key`` is the secret that fixes the permutations.
     """
     text = F.col("text")
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
-    pairs = F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(key, v).alias("new")))
+    some = F.when(text.rlike("[0-9](?:[ -]?[0-9]){12}"), cards(text)).otherwise(F.array().cast("array<string>"))
+    with_cards = lambda c: F.concat(F.lit(PATTERN + r"|(?<![\p{L}0-9])(?:"), F.array_join(c, "|"), F.lit(")(?![0-9])"))
+    pattern = let(some, lambda c: F.when(F.size(c) > 0, with_cards(c)).otherwise(PATTERN))
+
+    def replaced(pattern: Column) -> Column:
+        found = F.regexp_extract_all(text, pattern, F.lit(0))
+        return let(F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(key, v).alias("new"))), lambda pairs: rebuilt(pairs, pattern))
 
-    def rebuilt(pairs: Column) -> Column:
+    def rebuilt(pairs: Column, pattern: Column) -> Column:
         new = F.concat(F.transform(pairs, lambda p: p["new"]), F.array(F.lit("")))
-        joined = F.array_join(F.zip_with(F.split(text, PATTERN, -1), new, lambda gap, n: F.concat(gap, n)), "")
+        joined = F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda gap, n: F.concat(gap, n)), "")
         return F.struct(joined.alias("text"), F.size(F.filter(pairs, lambda p: p["old"] != p["new"])).alias("n"))
 
     has = F.coalesce(text.rlike("[0-9@]"), F.lit(False))
-    done = documents.withColumn("_done", F.when(has, let(pairs, rebuilt)))
+    done = documents.withColumn("_done", F.when(has, let(pattern, replaced)))
     return done.withColumns({"text": F.coalesce("_done.text", "text"), "n_pseudonyms": F.coalesce("_done.n", F.lit(0))}).drop("_done")
 
 

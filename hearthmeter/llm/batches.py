@@ -16,12 +16,14 @@ def append_results(
     result: str,
     reads: list[str],
     keeps: list[str] | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """The columns ``keeps`` of ``frame`` (all by default) and those of ``result``.
 
     ``make()`` runs once a task and returns a function from lists of the values
     in ``reads`` to one list for each result column. An input column with the
-    name of a result column is replaced.
+    name of a result column is replaced. ``rows`` limits how many rows are
+    computed at a time, for results that take much more memory than the input.
     """
     added = StructType.fromDDL(result)
     names = {f.name.lower() for f in added}
@@ -31,7 +33,7 @@ def append_results(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in batches if rows is None else (b.slice(at, rows) for b in batches for at in range(0, len(b), rows)):
             found = compute(*(batch.column(c).to_pylist() for c in reads))
             columns = [batch.column(c) for c in keeps]
             columns += [pa.array(v, kind) for v, kind in zip(found, kinds, strict=True)]

@@ -9,6 +9,7 @@ from, so that each piece leads back to a span of the original text.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ from hearthmeter.llm.batches import append_results
 SPACE, MARK = ord(" "), ord("▁")
 #: Changed strings held before the memory of them is cleared.
 MOST_CHANGES = 1 << 18
+#: Words held before the memory of them is cleared.
+MOST_WORDS = 1 << 20
+#: Marks and the characters up to the next mark.
+WORD = re.compile("▁+[^▁]*|[^▁]+")
+#: Texts whose pieces are held at a time.
+TEXTS = 256
 
 
 def default_model() -> str:
@@ -149,20 +156,36 @@ class PieceEncoder:
         model.normalizer_spec.CopyFrom(plain)
         self.cutter = SentencePieceProcessor(model_proto=model.SerializeToString())
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(ids, first source byte, source byte after the last) of a text's pieces; null is empty.
+        # Without pieces that run on over a mark, words are cut alike wherever they stand.
+        self.by_word = not any("▁" in p.piece.lstrip("▁") for p in model.pieces)
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of normalised texts; every distinct word is cut once."""
+        if not self.by_word:
+            return [self.cutter.EncodeAsNumpy(t) for t in texts]
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        words = [WORD.findall(t) for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        self.known.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, self.cutter.encode(new), strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<i4") for w in words]
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(ids, first source byte, source byte after the last) of each text's pieces; null is empty.
 
         Where one character becomes several pieces, all but the last have an empty span.
         """
-        normal, source = self.normalizer.normalize(text or "")
-        ids = self.cutter.EncodeAsNumpy(normal)
-        width = self.width[ids]
-        if not width.all():
-            unknown = np.flatnonzero(width == 0)
-            pieces = self.cutter.encode(normal, out_type=str)
-            width[unknown] = [len(pieces[k].encode()) for k in unknown]
-        ends = np.cumsum(width)
-        return ids, source[ends - width], source[ends]
+        normal = [self.normalizer.normalize(t or "") for t in texts]
+        found = []
+        for ids, (text, source) in zip(self._ids([t for t, _ in normal]), normal, strict=True):
+            width = self.width[ids]
+            if not width.all():
+                ids, pieces = self.cutter.EncodeAsNumpy(text), self.cutter.encode(text, out_type=str)
+                width = np.where(self.width[ids] > 0, self.width[ids], [len(p.encode()) for p in pieces])
+            places = source[np.concatenate([[0], np.cumsum(width)])].astype(np.int32)
+            found.append((ids, places[:-1], places[1:]))
+        return found
 
 
 def encode_texts(frame: DataFrame, model: str | None = None) -> DataFrame:
@@ -176,9 +199,9 @@ def encode_texts(frame: DataFrame, model: str | None = None) -> DataFrame:
 
     def make():
         encoder = PieceEncoder(path)
-        return lambda texts: list(zip(*map(encoder.encode, texts), strict=True)) or [[], [], []]
+        return lambda texts: list(zip(*encoder.encode(texts), strict=True)) or [[], [], []]
 
-    return append_results(frame, make, "ids array<int>, begins array<int>, ends array<int>", ["text"])
+    return append_results(frame, make, "ids array<int>, begins array<int>, ends array<int>", ["text"], rows=TEXTS)
 
 
 def decode_pieces(frame: DataFrame, model: str | None = None) -> DataFrame:
@@ -189,7 +212,7 @@ def decode_pieces(frame: DataFrame, model: str | None = None) -> DataFrame:
         processor = SentencePieceProcessor(model_file=path)
         return lambda ids: [[processor.decode(i or []) for i in ids]]
 
-    return append_results(frame, make, "decoded string", ["ids"])
+    return append_results(frame, make, "decoded string", ["ids"], rows=TEXTS)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

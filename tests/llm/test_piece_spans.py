@@ -51,7 +51,7 @@ def test_pieces_match_the_library_and_cover_the_text(spark, texts):
 
 def test_spans_lead_back_to_the_source():
     encoder, text = piece_spans.PieceEncoder(piece_spans.default_model()), "Grüße aus 東京 🙂!"
-    ids, begins, ends = encoder.encode(text)
+    ids, begins, ends = encoder.encode([text])[0]
     parts = [text.encode()[a:b].decode() for a, b in zip(begins, ends, strict=True)]
     assert "".join(parts) == text and " aus" in parts and "🙂" in parts
     assert len(ids) == len(parts)

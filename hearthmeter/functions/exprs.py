@@ -46,9 +46,12 @@ def is_one_json_value(text: Column) -> Column:
     """Whether a text is one whole JSON value with nothing after it; repeated members are allowed.
 
     Read as the first of two elements of an array: text behind the value breaks
-    the array or changes its length.
+    the array or changes its length. Single quotes, raw control characters in
+    strings and NaN, which Spark would otherwise take, are not JSON.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", strict)
+    return F.coalesce(F.size(values) == 2, F.lit(False))
 
 
 def strip_ws(x) -> Column:

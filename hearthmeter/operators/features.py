@@ -16,12 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.functions.exprs import exact_median, seconds_between, weekday0
+from hearthmeter.functions.exprs import exact_median, seconds_between, snap9, truncate_ts, ts_lit, weekday0
 
 SERIES_COLUMNS = (
     "row_id", "home_id", "ts", "kwh", "temp_out_c", "humidity", "baseline_kwh_per_hour",
     "tariff_usd_per_kwh", "home_size_sqft", "occupants", "season", "hvac_type", "comfort_level",
 )
+#: Columns that a series may lack; then they are no features and drop no rows.
+OPTIONAL = SERIES_COLUMNS[4:]
+
+
+def present(names, df: DataFrame) -> list[str]:
+    """Those of the columns ``names`` that a table has, in the order given."""
+    return [c for c in names if c in df.columns]
 
 
 # Rows per window block; a block's frames reach at most HALO_BACK rows back
@@ -70,9 +77,30 @@ def framed(df: DataFrame, seq: str, columns) -> DataFrame:
     return out.where(~F.col("_halo")).drop("_blk", "_halo")
 
 
+HOURLY_SOURCES = ("ts", "kwh", "outdoor_c", "tariff")
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """A training series from current meter readings: one row for each home and clock hour with energy reported.
+
+    kWh are summed, outdoor temperature and tariff averaged; hours without
+    readings stay absent. ``row_id`` counts hours since 1970 within each home.
+    """
+    rows = readings.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull())
+    hours = rows.groupBy("home_id", truncate_ts("ts", "hour").alias("ts")).agg(
+        snap9(F.sum("kwh")).alias("kwh"), F.avg("outdoor_c").alias("temp_out_c"), F.avg("tariff").alias("tariff_usd_per_kwh"))
+    return hours.withColumn("row_id", F.timestamp_diff("HOUR", ts_lit("1970-01-01"), F.col("ts")))
+
+
 def ingest_training_series(history: DataFrame) -> DataFrame:
-    """Rows with a time and kWh, numbered per home in time order (seq from 0)."""
-    rows = history.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull()).select(*SERIES_COLUMNS)
+    """Rows with a time and kWh, numbered per home in time order (seq from 0).
+
+    ``history`` has row_id, home_id, ts and kwh, and any of the columns OPTIONAL.
+    """
+    missing = [c for c in SERIES_COLUMNS if c not in history.columns and c not in OPTIONAL]
+    if missing:
+        raise ValueError(f"a training series needs the columns {missing}")
+    rows = history.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull()).select(*present(SERIES_COLUMNS, history))
     return dense_position(rows, F.to_date("ts"), ["ts", "row_id"], "seq", "n_rows")
 
 
@@ -124,11 +152,11 @@ def training_table(series: DataFrame) -> DataFrame:
     """Model-ready rows: features computed first, then every row with a missing value dropped."""
     feats = framed(series.select("*", *calendar_columns()), "seq", {**ROLLING, **LAGS})
     complete = None
-    for c in REQUIRED:
+    for c in present(REQUIRED, feats):
         cond = F.col(c).isNotNull()
         complete = cond if complete is None else complete & cond
     kept = dense_position(feats.where(complete), F.floor(F.col("seq") / BLOCK), ["seq"], "pos", "n")
-    return kept.select(*TABLE_COLUMNS)
+    return kept.select(*present(TABLE_COLUMNS, kept))
 
 
 def _split_sizes(n):

@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
-from hearthmeter.operators.features import split_role
+from hearthmeter.operators.features import present, split_role
 
+#: Features in model order; a model has those whose columns its rows have.
 NUMERIC = C.NUMERIC_FEATURES
 CATEGORICAL = C.CATEGORICAL_FEATURES
+LEVELS = "array<struct<feature:string,source_column:string,level:string>>"
 
 
 def _with_model_key(df: DataFrame, pooled: bool) -> DataFrame:
@@ -45,41 +47,49 @@ def train_statistics(rows: DataFrame, pooled: bool = False) -> tuple[DataFrame,
     is zero up to rounding error.
     """
     train = _with_model_key(rows.where(F.col("role") == "train"), pooled)
-    aggs = []
-    for f in NUMERIC:
+    aggs, numeric, categorical = [], present(NUMERIC, rows), present(CATEGORICAL, rows)
+    for f in numeric:
         aggs += [F.avg(F.col(f).cast("double")).alias(f"m_{f}"), F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}")]
     wide = train.groupBy("mk").agg(*aggs)
     entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"m_{f}").alias("mean"),
-                                 F.col(f"s_{f}").alias("sd")) for f in NUMERIC])
+                                 F.col(f"s_{f}").alias("sd")) for f in numeric])
     stats = wide.select("mk", F.inline(entries))
     tol = F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs("mean"))
     stats = stats.select("mk", "feature", "mean",
                          F.when(F.col("sd").isNull() | (F.col("sd") <= tol), F.lit(1.0)).otherwise(F.col("sd"))
                          .alias("scale"))
-    levels = train.select("mk", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("source_column"), F.col(c).alias("level")) for c in CATEGORICAL])))
+    values = F.array(*[F.struct(F.lit(c).alias("source_column"), F.col(c).alias("level")) for c in categorical])
+    levels = train.select("mk", F.inline(values.cast("array<struct<source_column:string,level:string>>")))
     levels = levels.distinct().withColumn("feature", F.concat_ws("=", "source_column", "level"))
     return stats, levels
 
 
-def _wide_stats(stats: DataFrame) -> DataFrame:
+def _wide_stats(stats: DataFrame, numeric: list[str]) -> DataFrame:
     aggs = []
-    for f in NUMERIC:
+    for f in numeric:
         aggs += [F.max(F.when(F.col("feature") == f, F.col("mean"))).alias(f"m_{f}"),
                  F.max(F.when(F.col("feature") == f, F.col("scale"))).alias(f"s_{f}")]
     return stats.groupBy("mk").agg(*aggs)
 
 
-def _levels_by_model(levels: DataFrame) -> DataFrame:
-    """Each model's one-hot levels in the order in which they stand in its vectors."""
-    return levels.groupBy("mk").agg(
-        F.sort_array(F.collect_list(F.struct("feature", "source_column", "level"))).alias("lv"))
+def _with_levels(models: DataFrame, levels: DataFrame) -> DataFrame:
+    """Models with their one-hot levels ``lv``, in the order in which they stand in the vectors; there may be none."""
+    lv = levels.groupBy("mk").agg(F.sort_array(F.collect_list(F.struct("feature", "source_column", "level"))).alias("lv"))
+    return models.join(lv, "mk", "left").withColumn("lv", F.coalesce("lv", F.array().cast(LEVELS)))
 
 
-def feature_names(levels: DataFrame) -> DataFrame:
+def feature_names(stats: DataFrame, levels: DataFrame) -> DataFrame:
     """(mk, names): what the values of a model's vectors are, numeric features first."""
-    names = F.concat(F.array(*[F.lit(f) for f in NUMERIC]), F.transform("lv", lambda e: e["feature"]))
-    return _levels_by_model(levels).select("mk", names.alias("names"))
+    place = F.array_position(F.array(*[F.lit(f) for f in NUMERIC]), F.col("feature"))
+    numeric = stats.groupBy("mk").agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), "feature"))).alias("n"))
+    names = F.concat(F.transform("n", lambda e: e["feature"]), F.transform("lv", lambda e: e["feature"]))
+    return _with_levels(numeric, levels).select("mk", names.alias("names"))
+
+
+def values_by_column(df: DataFrame, names, kind: str) -> Column:
+    """A map from those of the columns ``names`` that a table has to their values."""
+    found = present(names, df)
+    return F.map_from_arrays(F.array(*map(F.lit, found)).cast("array<string>"), F.array(*map(F.col, found)).cast(f"array<{kind}>"))
 
 
 def encoded_vectors(rows: DataFrame, stats: DataFrame, levels: DataFrame, pooled: bool = False) -> DataFrame:
@@ -89,24 +99,24 @@ def encoded_vectors(rows: DataFrame, stats: DataFrame, levels: DataFrame, pooled
     level seen in training appears with 1 or 0, so unseen levels encode as all
     zeros.
     """
-    models = _wide_stats(stats).join(_levels_by_model(levels), "mk")
+    features = present(NUMERIC, rows)
+    models = _with_levels(_wide_stats(stats, features), levels)
     if pooled:
         # One model key: every row would meet the single row of statistics in
         # one task of a shuffle join. The row holds one entry per feature, and
         # the solve needs the square of their number in memory.
         models = F.broadcast(models)
     r = _with_model_key(rows, pooled).join(models, "mk")
-    numeric = F.array(*[(F.col(f).cast("double") - F.col(f"m_{f}")) / F.col(f"s_{f}") for f in NUMERIC])
-    current = F.map_from_arrays(F.array(*[F.lit(c) for c in CATEGORICAL]),
-                                F.array(*[F.col(c) for c in CATEGORICAL]))
+    numeric = F.array(*[(F.col(f).cast("double") - F.col(f"m_{f}")) / F.col(f"s_{f}") for f in features])
+    current = values_by_column(rows, CATEGORICAL, "string")
     onehot = F.transform("lv", lambda e: F.when(
         F.element_at(current, e["source_column"]) == e["level"], F.lit(1.0)).otherwise(F.lit(0.0)))
     return r.select("row_id", "home_id", "mk", "role", "kwh_next", F.concat(numeric, onehot).alias("x"))
 
 
-def encode_features(vectors: DataFrame, levels: DataFrame) -> DataFrame:
+def encode_features(vectors: DataFrame, stats: DataFrame, levels: DataFrame) -> DataFrame:
     """Long form: one row per row and feature."""
-    named = vectors.join(feature_names(levels), "mk").select(
+    named = vectors.join(feature_names(stats, levels), "mk").select(
         "row_id", "home_id", F.col("names").alias("feature"), F.col("x").alias("value"))
     return named.select("row_id", "home_id", F.inline(F.arrays_zip("feature", "value")))
 
@@ -168,7 +178,7 @@ def fit(vectors: DataFrame) -> DataFrame:
 
 def coefficients(weights: DataFrame, stats: DataFrame, levels: DataFrame) -> DataFrame:
     """Weights by feature name, with the numeric features' mean and scale (NULL for one-hot and intercept)."""
-    names = feature_names(levels).select(
+    names = feature_names(stats, levels).select(
         "mk", F.posexplode(F.array_append("names", F.lit(C.INTERCEPT))).alias("at", "feature"))
     return weights.join(names, ["mk", "at"]).join(stats, ["mk", "feature"], "left").select(
         "mk", "at", "feature", "mean", "scale", "weight")
@@ -201,7 +211,6 @@ def ridge_evaluate(vectors: DataFrame, coef: DataFrame, checks: DataFrame) -> Da
 
 
 VARYING = ("kwh", "lag1", "lag2", "ma3", "ma12", "hour", "dayofweek", "is_peak")
-FIXED = tuple(f for f in NUMERIC if f not in VARYING)
 #: Forecast steps gathered at a time.
 STRETCH = 256
 
@@ -215,20 +224,22 @@ def recursive_forecast(rows: DataFrame, coef: DataFrame, levels: DataFrame, cade
     follow the new time; all other features stay at the last training row's
     values. Predictions are neither clamped nor rounded.
     """
+    numeric, categorical = present(NUMERIC, rows), present(CATEGORICAL, rows)
+    fixed = [f for f in numeric if f not in VARYING]
     last = rows.groupBy("home_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in ("ts", *FIXED, *CATEGORICAL)]), "pos").alias("L"),
+        F.max_by(F.struct("ts", *fixed, *categorical), "pos").alias("L"),
         F.sort_array(F.collect_list(F.when(F.col("pos") >= F.col("n") - C.HISTORY_ROWS,
                                            F.struct("pos", "kwh")))).alias("hist"))
     last = last.select("home_id", "L.*", F.transform("hist", lambda e: e["kwh"]).alias("h"))
     c = coef.withColumnRenamed("mk", "home_id")
     piv = c.groupBy("home_id").agg(*[
         F.max(F.when(F.col("feature") == f, F.struct("weight", "mean", "scale"))).alias(f"c_{f}")
-        for f in NUMERIC], F.max(F.when(F.col("feature") == C.INTERCEPT, F.col("weight"))).alias("b"))
+        for f in numeric], F.max(F.when(F.col("feature") == C.INTERCEPT, F.col("weight"))).alias("b"))
     lv = (levels.withColumnRenamed("mk", "home_id")
           .join(c.select("home_id", "feature", "weight"), ["home_id", "feature"]))
     st = last.join(piv, "home_id").join(cadence, "home_id")
-    cat_w = (st.select("home_id", *CATEGORICAL).join(lv, "home_id")
-             .where(F.expr(" OR ".join(f"(source_column = '{k}' AND level = {k})" for k in CATEGORICAL)))
+    cat_w = (st.select("home_id", values_by_column(st, categorical, "string").alias("values")).join(lv, "home_id")
+             .where(F.element_at("values", F.col("source_column")) == F.col("level"))
              .groupBy("home_id").agg(F.sum("weight").alias("cat_w")))
     st = st.join(cat_w, "home_id", "left")
 
@@ -237,7 +248,7 @@ def recursive_forecast(rows: DataFrame, coef: DataFrame, levels: DataFrame, cade
         return cf["weight"] * ((x.cast("double") - cf["mean"]) / cf["scale"])
 
     const = F.col("b") + F.coalesce("cat_w", F.lit(0.0))
-    for f in FIXED:
+    for f in fixed:
         const = const + term(f, F.col(f))
     st = st.withColumn("const", const)
 

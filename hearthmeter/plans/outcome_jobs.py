@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmeter import config as C
+from hearthmeter.operators import calibration
 from hearthmeter.operators import outcomes as O
 from hearthmeter.operators.usage import home_location
 from hearthmeter.plans.usage_jobs import current, homes
+from hearthmeter.session import materialize
 from hearthmeter.sources.forecasts import read_stored_forecasts
 from hearthmeter.sources.tables import Tables
 
@@ -24,3 +26,9 @@ def usage_spike_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_accuracy_by_home(spark: SparkSession, folder: str) -> DataFrame:
     steps = read_stored_forecasts(Tables(spark, folder).stored_forecasts)
     return O.forecast_accuracy_by_home(steps, current(spark, folder, "ts", "kwh", "received_at"))
+
+
+def calibrate_load_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each home's fitted baseline and temperature response; its hours are stored once for the fit and its errors."""
+    hours = materialize(calibration.metered_hours(current(spark, folder, "ts", "kwh", "outdoor_c")))
+    return calibration.calibrate_load_model(hours, homes(spark, folder))

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from hearthmeter import config as C
 from hearthmeter.functions.exprs import iso_text, parse_local_ts
+from hearthmeter.operators import features as FE
 from hearthmeter.operators import ridge as RG
+from hearthmeter.plans import usage_jobs as usage
 from hearthmeter.plans.training_jobs import train, training
 from hearthmeter.session import materialize, new_run_dir
 from hearthmeter.sources import forecasts as FS
 from hearthmeter.sources import readings as R
 from hearthmeter.sources import uploads as U
-from hearthmeter.sources.paths import path_exists
+from hearthmeter.sources.paths import path_exists, read_written
 from hearthmeter.sources.tables import Tables
 
 FORECAST_FILE_SCHEMA = "home_id bigint, forecast array<struct<timestamp:string,predicted_kwh:double>>"
@@ -31,7 +33,7 @@ def ingest_upload_files(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "uploads")
     parsed = materialize(U.parse_upload_lines(Tables(spark, folder).upload_lines))
     U.write_upload_tables(parsed, f"{out}/readings", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings").select(*U.OUTPUT)
+    return read_written(spark, f"{out}/readings", U.OUTPUT_SCHEMA).select(*U.OUTPUT)
 
 
 def validate_readings_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def validate_readings_tables(spark: SparkSession, folder: str, out_dir: str | No
     t = Tables(spark, folder)
     v = R.validate_readings(t.meter_readings, t.home_profiles)
     R.write_validated(v, f"{out}/readings", f"{out}/quarantine")
-    ok = spark.read.parquet(f"{out}/readings").select(
+    ok = read_written(spark, f"{out}/readings", t.meter_readings.schema).select(
         "reading_id", "home_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(f"{out}/quarantine").select(
         "reading_id", "home_id", F.lit(False).alias("accepted"), "reason")
@@ -72,10 +74,8 @@ def score_with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     Numeric terms use the stored mean and scale; a one-hot term counts when
     the row's value of its source column equals the stored level.
     """
-    cats = F.map_from_arrays(F.array(*[F.lit(c) for c in RG.CATEGORICAL]),
-                             F.array(*[F.col(c) for c in RG.CATEGORICAL]))
-    nums = F.map_from_arrays(F.array(*[F.lit(c) for c in RG.NUMERIC]),
-                             F.array(*[F.col(c).cast("double") for c in RG.NUMERIC]))
+    cats = RG.values_by_column(rows, RG.CATEGORICAL, "string")
+    nums = RG.values_by_column(rows, RG.NUMERIC, "double")
     r = rows.select("row_id", "home_id", cats.alias("cats"), nums.alias("nums"))
     j = r.join(models, "home_id")
     numeric = F.col("mean").isNotNull()
@@ -146,13 +146,28 @@ def forecast_store(spark: SparkSession, folder: str, refresh: bool = False,
 
 
 def train_and_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The whole training job: check, split, fit, evaluate, forecast, and persist models and forecasts.
+    """The whole training job over the stored training series of a folder."""
+    return train_and_store(Tables(spark, folder).usage_history, out_dir)
 
-    A home that fails its checks is reported with its status; it never stops
-    the job.
+
+def train_from_readings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The whole training job over hourly series made from the meter readings of a folder.
+
+    Readings know nothing of a home's size, occupants, heating or the humidity,
+    so the models do without these features.
     """
+    return train_and_store(FE.hourly_series(usage.current(spark, folder, *FE.HOURLY_SOURCES)), out_dir)
+
+
+def train_and_store(history: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Check, split, fit, evaluate, forecast, and persist models and forecasts below ``out_dir`` (default: a new folder).
+
+    ``history`` may lack optional feature columns (`features.OPTIONAL`). A home
+    that fails its checks is reported with its status; it never stops the job.
+    """
+    spark = history.sparkSession
     out = out_dir or new_run_dir(spark, "training")
-    t = training(spark, folder)
+    t = train(history)
     write_models(coefficient_table(t.coef, t.levels), f"{out}/models")
     write_forecasts(RG.recursive_forecast(t.rows, t.coef, t.levels, t.cadence), f"{out}/forecasts")
     written = spark.read.schema(FORECAST_FILE_SCHEMA).json(f"{out}/forecasts")

@@ -76,7 +76,7 @@ def sampling_cadence(spark, folder) -> DataFrame:
 
 def encode_features(spark, folder) -> DataFrame:
     t = encode(Tables(spark, folder).usage_history)
-    return RG.encode_features(t.vectors, t.levels)
+    return RG.encode_features(t.vectors, t.stats, t.levels)
 
 
 def ridge_fit(spark, folder) -> DataFrame:

@@ -17,10 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from hearthmeter.functions.exprs import newest_first_key, rnd, truncate_ts
 from hearthmeter.operators import usage
 from hearthmeter.sources.reading_log import BATCH, DAY, NO_DAY, ReadingLog
+from hearthmeter.sources.paths import read_written
 from hearthmeter.sources.readings import tidy_readings
 
 
@@ -85,9 +87,15 @@ class CurrentReadingsUpsert:
              .parquet(f"{self.state_dir}/results/{name}/{BATCH}={batch_id}"))
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The newest results of every day."""
-    rows = spark.read.parquet(path)
+def result_schema(spark: SparkSession, result: Callable[[DataFrame], DataFrame], readings: StructType) -> StructType:
+    """The columns that a result is stored with."""
+    rows = result(spark.createDataFrame([], readings))
+    return StructType(rows.schema.fields).add(BATCH, LongType()).add(DAY, StringType())
+
+
+def read_result(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest results of every day. Without ``schema`` (see `result_schema`) there must be some."""
+    rows = spark.read.parquet(path) if schema is None else read_written(spark, path, schema)
     newest = rows.groupBy(DAY).agg(F.max(BATCH).alias(BATCH))
     return rows.join(newest, [DAY, BATCH], "left_semi").where(F.col("home_id").isNotNull()).drop(DAY, BATCH)
 

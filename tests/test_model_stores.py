@@ -38,7 +38,7 @@ def plain(trained) -> pd.DataFrame:
 
 
 def test_encoded_features(trained, plain):
-    got = RG.encode_features(trained.vectors, trained.levels).toPandas()
+    got = RG.encode_features(trained.vectors, trained.stats, trained.levels).toPandas()
     both = got.merge(plain, on=["row_id", "feature"], how="outer", suffixes=("", "_want"))
     assert len(both) == len(got) == len(plain) > 0
     assert np.allclose(both.value, both.value_want, atol=1e-8)

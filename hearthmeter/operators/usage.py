@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmeter import config as C
@@ -119,15 +119,19 @@ def daily_load_profile(cur: DataFrame, day: _dt.date | str | None = None) -> Dat
                          rnd(F.coalesce("kwh_sum", F.lit(0.0)), 3).alias("kwh"))
 
 
+def in_evening(as_of=C.DEFAULT_AS_OF) -> Column:
+    """Whether a reading lies in [17:00, 22:00) of as_of's date."""
+    midnight = date_lit(as_of).cast("timestamp_ntz")
+    start = midnight + F.expr(f"INTERVAL {C.EVENING_START_HOUR} HOURS")
+    end = midnight + F.expr(f"INTERVAL {C.EVENING_END_HOUR} HOURS")
+    return (F.col("ts") >= start) & (F.col("ts") < end)
+
+
 def evening_metrics(cur: DataFrame, homes: DataFrame, as_of=C.DEFAULT_AS_OF,
                     tariff: float = C.FALLBACK_TARIFF,
                     emission: float = C.GRID_KG_PER_KWH) -> DataFrame:
     """kWh, cost and CO2 in [17:00, 22:00) of as_of's date at a flat tariff, unrounded."""
-    midnight = date_lit(as_of).cast("timestamp_ntz")
-    start = midnight + F.expr(f"INTERVAL {C.EVENING_START_HOUR} HOURS")
-    end = midnight + F.expr(f"INTERVAL {C.EVENING_END_HOUR} HOURS")
-    ev = (cur.where((F.col("ts") >= start) & (F.col("ts") < end))
-          .groupBy("home_id").agg(F.sum("kwh").alias("k")))
+    ev = (cur.where(in_evening(as_of)).groupBy("home_id").agg(F.sum("kwh").alias("k")))
     kwh = F.coalesce("k", F.lit(0.0))
     return _spine(homes).join(ev, "home_id", "left").select(
         "home_id", kwh.alias("evening_kwh"), (kwh * F.lit(tariff)).alias("evening_cost_usd"),

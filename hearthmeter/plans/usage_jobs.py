@@ -27,16 +27,26 @@ def homes(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).home_profiles
 
 
-def merge_reading_corrections(spark, folder, table_dir=None) -> DataFrame:
-    """Merge the delivered readings into the durable table at ``table_dir`` (default: a new one); return its rows."""
+def merge_reading_corrections(spark, folder, table_dir=None, compact=False) -> DataFrame:
+    """Merge the delivered readings into the durable table at ``table_dir`` (default: a new one); return its rows.
+
+    With ``compact``, the merged readings are also stored as a snapshot by day
+    and home, which jobs with a ``table_dir`` then read.
+    """
     deliveries = Tables(spark, folder).meter_readings
     log = ReadingLog(spark, table_dir or new_run_dir(spark, "readings"), deliveries.schema)
     log.merge(deliveries)
+    if compact:
+        log.compact()
     return log.current()
 
 
-def energy_api_rows(spark, folder, home_id=None, appliance=None) -> DataFrame:
-    return R.energy_api_rows(Tables(spark, folder).meter_readings, home_id, appliance)
+def energy_api_rows(spark, folder, home_id=None, appliance=None, table_dir=None) -> DataFrame:
+    """Rows for the energy API, from the durable table at ``table_dir`` if given, else from the delivered readings."""
+    deliveries = Tables(spark, folder).meter_readings
+    if table_dir:
+        return R.api_rows(ReadingLog(spark, table_dir, deliveries.schema).current(), home_id, appliance)
+    return R.energy_api_rows(deliveries, home_id, appliance)
 
 
 def reporting_day(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
@@ -59,8 +69,14 @@ def daily_load_profile(spark, folder, day=None) -> DataFrame:
     return usage.daily_load_profile(current(spark, folder, "ts", "kwh"), day)
 
 
-def evening_metrics(spark, folder, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return usage.evening_metrics(current(spark, folder, "ts", "kwh"), homes(spark, folder), as_of)
+def evening_metrics(spark, folder, as_of=C.DEFAULT_AS_OF, table_dir=None) -> DataFrame:
+    """Evening use, from one day of the durable table at ``table_dir`` if given, else from the delivered readings."""
+    deliveries = Tables(spark, folder).meter_readings
+    if table_dir:
+        rows = ReadingLog(spark, table_dir, deliveries.schema).current([str(as_of)[:10]])
+    else:
+        rows = R.matching_readings(deliveries, usage.in_evening(as_of), ("home_id", "ts", "kwh"))
+    return usage.evening_metrics(rows, homes(spark, folder), as_of)
 
 
 def latest_weather(spark, folder) -> DataFrame:

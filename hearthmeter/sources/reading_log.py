@@ -7,71 +7,152 @@ job that stops anywhere can be replayed.
 A correction may move a reading to another day. Each batch therefore also adds
 a marker (``gone``) to every other day that holds a version of the reading. The
 rows of one day alone then tell which readings are current on it.
+
+Two further parts keep the work of a batch and of a reader in proportion to
+what they need, however long the log is:
+
+- an index says on which days the versions of a reading lie. Each batch splits
+  its part into buckets of reading ids, the more the larger it is, so a few
+  corrections of old readings look into a few buckets and not into the log;
+- a snapshot holds the current readings as of one batch, by day and sorted by
+  home. Readers take it and add only later batches, and their filters on home
+  reach its files. Nothing reads the batches behind the newest snapshot again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType
 
 from hearthmeter.sources.readings import READING_COLUMNS, merge_reading_corrections
-from hearthmeter.sources.paths import path_exists
+from hearthmeter.sources.paths import numbered_folders, partition_values, path_exists
 
-DAY, BATCH = "pday", "batch"
+DAY, BATCH, BUCKETS, BUCKET = "pday", "batch", "buckets", "bucket"
 #: The partition of readings without a time.
 NO_DAY = "none"
+#: Buckets that a batch may have in the index, and delivered rows for which it gets another; powers of two.
+MOST_BUCKETS, BUCKET_ROWS = 1 << 10, 1 << 17
+VALUES = [c for c in READING_COLUMNS if c != "reading_id"]
+
+
+def day_of(ts: str | Column = "ts") -> Column:
+    """The partition that a reading belongs to."""
+    return F.coalesce(F.to_date(ts).cast("string"), F.lit(NO_DAY))
+
+
+def bucket_of(buckets: int) -> Column:
+    """The bucket that a reading belongs to. With half as many buckets, it is the rest of that number."""
+    return F.pmod(F.xxhash64("reading_id"), F.lit(buckets))
+
+
+def extended(schema: StructType, **added: DataType) -> StructType:
+    """A schema with further columns."""
+    return StructType([*schema.fields, *(StructField(name, kind) for name, kind in added.items())])
 
 
 class ReadingLog:
-    """Versions of readings below ``path``, in folders by batch and day."""
+    """Readings below ``path``: ``versions``, their ``index`` and ``snapshots``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path = spark, path
-        self.schema = StructType([schema[c] for c in READING_COLUMNS]).add("gone", BooleanType()) \
-            .add(BATCH, LongType()).add(DAY, StringType())
+        self.readings = StructType([schema[c] for c in READING_COLUMNS])
+        self.places = StructType([schema["reading_id"], schema["received_at"], StructField(DAY, StringType())])
+
+    def _part(self, name: str, schema: StructType) -> DataFrame:
+        if path_exists(self.spark, f"{self.path}/{name}"):
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return self.spark.createDataFrame([], schema)
 
     def versions(self) -> DataFrame:
-        if path_exists(self.spark, self.path):
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        return self.spark.createDataFrame([], self.schema)
+        return self._part("versions", extended(self.readings, gone=BooleanType(), **{BATCH: LongType(), DAY: StringType()}))
+
+    def index(self) -> DataFrame:
+        """Where each version lies: reading_id, received_at and day, by batch, its number of buckets and bucket."""
+        return self._part("index", extended(self.places, **{BATCH: LongType(), BUCKETS: LongType(), BUCKET: LongType()}))
+
+    def older_places(self, batch: int, found: list[Row]) -> DataFrame:
+        """The part of the index that may know readings of the buckets ``found`` from earlier batches."""
+        places = self.index().where(F.col(BATCH) < batch)
+        if not found:
+            return places.limit(0)
+        sizes = [1 << k for k in range(MOST_BUCKETS.bit_length())]
+        near = [(F.col(BUCKETS) == n) & F.col(BUCKET).isin(sorted({r[BUCKET] % n for r in found})) for n in sizes]
+        # A bucket is sorted by id, so the lowest and highest ids skip row groups.
+        return places.where(reduce(or_, near)).where(F.col("reading_id").between(min(r.low for r in found), max(r.high for r in found)))
 
     def append(self, deliveries: DataFrame, batch: int) -> None:
         """Add a batch of delivered rows. Only batches with a lower number count as earlier ones."""
-        new = merge_reading_corrections(deliveries.select(*READING_COLUMNS)).withColumn(
-            DAY, F.coalesce(F.to_date("ts").cast("string"), F.lit(NO_DAY)))
-        # Older versions have ids in the batch's range, which lets the scan skip files by their statistics.
-        low, high = deliveries.agg(F.min("reading_id"), F.max("reading_id")).first()
-        older = self.versions().where((F.col(BATCH) < batch) & F.col("reading_id").between(F.lit(low), F.lit(high)))
-        older = older.select("reading_id", "received_at", DAY, "gone").join(new.select("reading_id"), "reading_id", "left_semi")
-        seen = older.unionByName(new.select("reading_id", "received_at", DAY, F.lit(False).alias("gone")))
-        # A marker has the time of the version that it announces, and that version counts.
-        last = seen.groupBy("reading_id").agg(
-            F.max_by(F.struct("received_at", DAY), F.struct("received_at", ~F.col("gone"))).alias("last"),
-            F.collect_set(DAY).alias("days"))
+        new = merge_reading_corrections(deliveries.select(*READING_COLUMNS)).withColumn(DAY, day_of())
+        # At most one row for each possible bucket.
+        found = deliveries.groupBy(bucket_of(MOST_BUCKETS).alias(BUCKET)).agg(
+            F.min("reading_id").alias("low"), F.max("reading_id").alias("high"), F.count("*").alias("n")).collect()
+        buckets = min(MOST_BUCKETS, 1 << (sum(r.n for r in found) // BUCKET_ROWS).bit_length())
+        older = self.older_places(batch, found).select(*self.places.names)
+        seen = older.join(new.select("reading_id"), "reading_id", "left_semi").unionByName(new.select(*self.places.names))
+        last = seen.groupBy("reading_id").agg(F.max(F.struct("received_at", DAY)).alias("last"), F.collect_set(DAY).alias("days"))
+        # A marker has the time of the version that it announces.
         markers = last.where(F.size("days") > 1).select(
             "reading_id", F.col("last.received_at").alias("received_at"),
             F.explode(F.array_remove("days", F.col(f"last.{DAY}"))).alias(DAY), F.lit(True).alias("gone"))
         rows = new.withColumn("gone", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        # The index comes first: without versions of the same number it is written anew by the next batch.
+        (new.select(*self.places.names, F.lit(buckets).alias(BUCKETS), bucket_of(buckets).alias(BUCKET))
+         .hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "reading_id")
+         .write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(f"{self.path}/index/{BATCH}={batch}"))
         (rows.hint("rebalance", DAY).sortWithinPartitions(DAY, "reading_id")
-         .write.mode("overwrite").partitionBy(DAY).parquet(f"{self.path}/{BATCH}={batch}"))
+         .write.mode("overwrite").partitionBy(DAY).parquet(f"{self.path}/versions/{BATCH}={batch}"))
+
+    def batches(self) -> list[int]:
+        """The numbers of the finished batches."""
+        return numbered_folders(self.spark, f"{self.path}/versions", BATCH)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add delivered rows as the next batch."""
-        last = self.versions().agg(F.max(BATCH)).first()[0]
-        self.append(deliveries, 0 if last is None else last + 1)
+        self.append(deliveries, max(self.batches(), default=-1) + 1)
+
+    def compact(self) -> None:
+        """Write the readings that are current now as the newest snapshot. Earlier parts stay as they are."""
+        last = max(self.batches(), default=None)
+        if last is None or last in self._snapshots():
+            return
+        rows = self.current(up_to=last).withColumn(DAY, day_of())
+        (rows.hint("rebalance", DAY).sortWithinPartitions(DAY, "home_id", "ts")
+         .write.mode("overwrite").partitionBy(DAY).parquet(f"{self.path}/snapshots/{BATCH}={last}"))
+
+    def _snapshots(self) -> list[int]:
+        return numbered_folders(self.spark, f"{self.path}/snapshots", BATCH)
 
     def days_of(self, batch: int) -> list[str]:
         """The days that a batch touched; their number is bounded by the calendar."""
-        return [r[DAY] for r in self.versions().where(F.col(BATCH) == batch).select(DAY).distinct().collect()]
+        return partition_values(self.spark, f"{self.path}/versions/{BATCH}={batch}", DAY)
 
     def current(self, days: list[str] | None = None, up_to: int | None = None) -> DataFrame:
         """The latest version of each reading, on the given days and after the given batch (default: all)."""
-        rows = self.versions()
-        if days is not None:
-            rows = rows.where(F.col(DAY).isin(days))
-        if up_to is not None:
-            rows = rows.where(F.col(BATCH) <= up_to)
-        others = [c for c in READING_COLUMNS if c != "reading_id"]
-        last = rows.groupBy(DAY, "reading_id").agg(F.max_by(F.struct("gone", *others), "received_at").alias("r"))
-        return last.where(~F.col("r.gone")).select("reading_id", *[F.col(f"r.{c}").alias(c) for c in others])
+        base = max((b for b in self._snapshots() if up_to is None or b <= up_to), default=-1)
+        batches = [b for b in self.batches() if b > base and (up_to is None or b <= up_to)]
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if days is None else rows.where(F.col(DAY).isin(days))
+
+        # Batches that were not finished are left out.
+        later = chosen(self.versions()).where(F.col(BATCH).isin(batches)).drop(BATCH)
+        if base < 0:
+            return self._latest(later)
+        schema = extended(self.readings, **{DAY: StringType()})
+        stored = chosen(self.spark.read.schema(schema).parquet(f"{self.path}/snapshots/{BATCH}={base}"))
+        if not batches:
+            return stored.select(*READING_COLUMNS)
+        # Only readings that later batches name are compared; all others come straight from the snapshot.
+        named = later.select(DAY, "reading_id").distinct()
+        changed = self._latest(later.unionByName(stored.join(named, [DAY, "reading_id"], "left_semi").withColumn("gone", F.lit(False))))
+        return stored.join(named, [DAY, "reading_id"], "left_anti").select(*READING_COLUMNS).unionByName(changed)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The latest version of each reading on each day, unless it has gone from there."""
+        # A marker and the version that it announces have one time; on the version's own day there is no such marker.
+        last = rows.groupBy(DAY, "reading_id").agg(F.max_by(F.struct("gone", *VALUES), "received_at").alias("r"))
+        return last.where(~F.col("r.gone")).select("reading_id", *[F.col(f"r.{c}").alias(c) for c in VALUES])

@@ -8,7 +8,7 @@ shuffles at most one row per reading and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmeter.functions.exprs import blank_to_null, micros_between, strip_ws
@@ -39,6 +39,17 @@ def merge_reading_corrections(deliveries: DataFrame, columns=None) -> DataFrame:
             .select("reading_id", *[F.col(f"r.{c}").alias(c) for c in others]))
 
 
+def matching_readings(deliveries: DataFrame, condition: Column, columns=None) -> DataFrame:
+    """Current readings that meet a condition on their own columns, without merging all others.
+
+    A reading whose current version meets it has at least that delivered
+    version, so the condition reaches the scan, and only readings with a match
+    are shuffled and merged.
+    """
+    found = deliveries.where(condition).select("reading_id").distinct()
+    return merge_reading_corrections(deliveries.join(found, "reading_id", "left_semi"), columns).where(condition)
+
+
 def tidy_readings(readings: DataFrame) -> DataFrame:
     """Trim appliance, city and region (blank becomes NULL)."""
     for c in ("appliance", "city", "region"):
@@ -98,12 +109,20 @@ API_COLUMNS = ("home_id", "ts", "appliance", "kwh", "tou_period", "tariff", "out
 
 def energy_api_rows(deliveries: DataFrame, home_id: int | None = None,
                     appliance: str | None = None) -> DataFrame:
-    """Reading rows shaped for the dashboard's energy API.
+    """Reading rows shaped for the dashboard's energy API, from delivered rows; filters as in `api_rows`."""
+    if home_id is None:
+        rows = merge_reading_corrections(deliveries, API_COLUMNS)
+    else:
+        rows = matching_readings(deliveries, F.col("home_id") == F.lit(home_id), API_COLUMNS)
+    return api_rows(rows, home_id, appliance)
+
+
+def api_rows(rows: DataFrame, home_id: int | None = None, appliance: str | None = None) -> DataFrame:
+    """The same from current readings.
 
     Optional filters: equality on home, and on the trimmed appliance label
     (case-sensitive). Text fields are trimmed; missing numbers become 0.
     """
-    rows = merge_reading_corrections(deliveries, API_COLUMNS)
     if home_id is not None:
         rows = rows.where(F.col("home_id") == F.lit(home_id))
     label = F.coalesce(strip_ws("appliance"), F.lit(""))

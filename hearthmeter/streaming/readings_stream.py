@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from hearthmeter.functions.exprs import newest_first_key, rnd, truncate_ts
 from hearthmeter.operators import usage
-from hearthmeter.sources.reading_log import BATCH, DAY, NO_DAY, ReadingLog
+from hearthmeter.sources.reading_log import BATCH, DAY, NO_DAY, ReadingLog, extended
 from hearthmeter.sources.paths import read_written
 from hearthmeter.sources.readings import tidy_readings
 
@@ -89,8 +89,7 @@ class CurrentReadingsUpsert:
 
 def result_schema(spark: SparkSession, result: Callable[[DataFrame], DataFrame], readings: StructType) -> StructType:
     """The columns that a result is stored with."""
-    rows = result(spark.createDataFrame([], readings))
-    return StructType(rows.schema.fields).add(BATCH, LongType()).add(DAY, StringType())
+    return extended(result(spark.createDataFrame([], readings)).schema, **{BATCH: LongType(), DAY: StringType()})
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hearthmeter.plans import usage_jobs
-from hearthmeter.sources.reading_log import ReadingLog
+from hearthmeter.sources import reading_log
+from hearthmeter.sources.reading_log import NO_DAY, ReadingLog, bucket_of, day_of
 from hearthmeter.sources.readings import merge_reading_corrections
 from hearthmeter.streaming import readings_stream as RS
 from tests.helpers import assert_frames_match
@@ -79,6 +81,55 @@ def test_merging_again_changes_nothing_and_the_order_does_not_matter(spark, sf00
         assert_frames_match(log.current().toPandas(), want, ["reading_id"])
 
 
+def test_snapshots_change_no_result(spark, sf0001):
+    """Compaction after any batch, on all and on some days, with later batches that move readings and bring old versions."""
+    deliveries = moved(spark, sf0001)
+    everything = deliveries[0].unionByName(deliveries[1]).unionByName(deliveries[2])
+    want = merge_reading_corrections(everything)
+    some = ["2024-12-20", "2024-12-21", NO_DAY]
+    for compacted in ((0,), (1,), (0, 2)):
+        log = ReadingLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/readings", deliveries[0].schema)
+        for number, delivery in enumerate(deliveries):
+            log.merge(delivery)
+            if number in compacted:
+                log.compact()
+        assert_frames_match(log.current().toPandas(), want.toPandas(), ["reading_id"])
+        assert_frames_match(log.current(some).toPandas(), want.where(day_of().isin(some)).toPandas(), ["reading_id"])
+        assert_frames_match(log.current(up_to=0).toPandas(), merge_reading_corrections(deliveries[0]).toPandas(), ["reading_id"])
+
+
+def test_readers_of_the_compacted_table_prune_their_scans(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/readings"
+    usage_jobs.merge_reading_corrections(spark, sf0001, table, compact=True)
+    home = spark.read.parquet(f"{sf0001}/meter_readings.parquet").where("home_id is not null").first().home_id
+    rows = usage_jobs.energy_api_rows(spark, sf0001, home_id=home, table_dir=table)
+    evening = usage_jobs.evening_metrics(spark, sf0001, table_dir=table)
+    assert_frames_match(rows.toPandas(), usage_jobs.energy_api_rows(spark, sf0001).where(F.col("home_id") == str(home)).toPandas(), ["reading_id"])
+    assert_frames_match(rows.toPandas(), usage_jobs.energy_api_rows(spark, sf0001, home_id=home).toPandas(), ["reading_id"])
+    assert_frames_match(evening.toPandas(), usage_jobs.evening_metrics(spark, sf0001).toPandas(), ["home_id"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(home_id,{home})" in plan and "Exchange" not in plan
+    assert "PartitionFilters: [isnotnull(pday" in evening._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_old_correction_reads_few_buckets_of_the_index(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(reading_log, "BUCKET_ROWS", 300)
+    deliveries = spark.read.parquet(f"{sf0001}/meter_readings.parquet")
+    log = ReadingLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/readings", deliveries.schema)
+    log.merge(deliveries)
+    buckets = 16
+    assert {r.buckets for r in log.index().select("buckets").distinct().collect()} == {buckets}
+    old = deliveries.orderBy("ts").where("ts is not null").limit(1).withColumn("received_at", F.expr("received_at + interval 99 days"))
+    old = old.withColumn("ts", F.expr("ts + interval 40 days"))
+    number, id_ = old.select(bucket_of(reading_log.MOST_BUCKETS), "reading_id").first()
+    places = log.older_places(1, [Row(bucket=number, low=id_, high=id_)])
+    assert [r.bucket for r in places.select("bucket").distinct().collect()] == [number % buckets]
+    assert "PartitionFilters: [isnotnull(batch" in places._jdf.queryExecution().executedPlan().toString()
+    log.merge(old)
+    want = merge_reading_corrections(deliveries.unionByName(old))
+    assert_frames_match(log.current().toPandas(), want.toPandas(), ["reading_id"])
+
+
 def test_the_merge_job_keeps_its_table(spark, data_root):
     folder, table = f"{data_root}/odd", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/readings"
     first = usage_jobs.merge_reading_corrections(spark, folder, table).toPandas()

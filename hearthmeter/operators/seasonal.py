@@ -2,13 +2,9 @@
 
 All jobs start from the per-home daily table, which Spark builds with a
 map-side-combined aggregate; the windows that follow are partitioned by home
-(and, for the back-test, by forecast origin) over at most one row per day, so
+over at most one row per day, so
 their partitions are bounded by the length of the calendar, not by the number
 of readings.
-
-The functions take `keys` (the grouping columns, by default the home) and a
-`today` column, so the same code serves a single reporting clock and a
-back-test in which every origin is its own clock.
 """
 
 from __future__ import annotations
@@ -158,23 +154,42 @@ def backtest_usage_forecast_7d(cur: DataFrame, homes: DataFrame,
                                last: _dt.date | str = "2024-12-24") -> DataFrame:
     """Rerun the seven-day forecast at every midnight from first to last and score it.
 
-    Each daily row is copied to every origin after it (a bounded generate, one
-    copy per origin), so each origin sees exactly the readings before its
-    midnight; the forecast code then runs once for all origins, keyed by
-    (home_id, origin).
+    Each home's days and origins stand in one order, and every origin sees the
+    days before it through window frames: the weekday means and the trend slide
+    from one origin to the next, and no day is copied. As in the forecast, an
+    origin without recent days takes all earlier ones.
     """
-    first_d, last_d = date_lit(first), date_lit(last)
-    days = dated(cur).groupBy("home_id", "day").agg(
-        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"),
-        F.sum("tariff").alias("t_sum"), F.count("tariff").alias("t_cnt"))
-    origins = F.sequence(F.greatest(F.date_add("day", 1), first_d), last_d)
-    prefix = days.where(F.col("day") < last_d).withColumn("origin", F.explode(origins))
-    keys = ("home_id", "origin")
-    tariffs = prefix.groupBy(*keys).agg(F.try_divide(F.sum("t_sum"), F.sum("t_cnt")).alias("tariff"))
-    spine = homes.select("home_id", F.explode(F.sequence(first_d, last_d)).alias("origin"))
-    fc = seasonal_forecast(prefix.select(*keys, "day", "kwh"), tariffs, spine, F.col("origin"), keys)
-    actual = days.select("home_id", "day", F.col("kwh").alias("actual_kwh"))
-    out = fc.join(actual, ["home_id", "day"], "left")
-    a = F.coalesce("actual_kwh", F.lit(0.0))
-    return out.select("home_id", "origin", "day_index", "day", F.col("kwh").alias("forecast_kwh"),
-                      a.alias("actual_kwh"), F.abs(F.col("kwh") - a).alias("abs_error"))
+    days = daily_usage(cur)
+    place = F.row_number().over(Window.partitionBy("home_id").orderBy("day")).cast("double")
+    origins = homes.select("home_id", F.explode(F.sequence(date_lit(first), date_lit(last))).alias("day"), F.lit(True).alias("is_origin"))
+    rows = days.withColumn("x", place).unionByName(origins, allowMissingColumns=True).withColumn("at", F.unix_date("day"))
+    order = Window.partitionBy("home_id").orderBy("at")
+    earlier = order.rangeBetween(Window.unboundedPreceding, -1)
+
+    def seasonal(frame):
+        by_weekday = [F.avg(F.when(weekday0("day") == k, F.col("kwh"))).over(frame) for k in range(7)]
+        return F.struct(F.avg("kwh").over(frame).alias("mean"), F.array(*by_weekday).alias("by_weekday"))
+
+    def trend(frame):
+        n, slope = F.count("kwh").over(frame), F.regr_slope("kwh", "x").over(frame)
+        # The line's days count from 0 within the frame.
+        start = F.regr_intercept("kwh", "x").over(frame) + slope * F.min("x").over(frame)
+        one = n < 2
+        return F.struct(n.alias("n"), F.when(one, F.lit(0.0)).otherwise(slope).alias("slope"),
+                        F.when(one, F.avg("kwh").over(frame)).otherwise(start).alias("intercept"))
+
+    seen = rows.select(
+        "home_id", "day", "is_origin", seasonal(order.rangeBetween(-C.SEASONAL_DAYS, -1)).alias("s"), seasonal(earlier).alias("s_all"),
+        trend(order.rangeBetween(-C.TREND_DAYS, -1)).alias("t"), trend(earlier).alias("t_all")).where("is_origin")
+    seen = seen.select(
+        "home_id", F.col("day").alias("origin"), F.when(F.col("s.mean").isNotNull(), F.col("s")).otherwise(F.col("s_all")).alias("s"),
+        F.when(F.col("t.n") > 0, F.col("t")).otherwise(F.col("t_all")).alias("t"), F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_index"))
+    day = F.date_add("origin", F.col("day_index"))
+    usual = F.coalesce(F.element_at("s.by_weekday", weekday0(day) + 1), F.col("s.mean"))
+    raw = usual + F.col("t.intercept") + F.col("t.slope") * (F.col("t.n") + F.col("day_index")) - F.col("s.mean")
+    forecast = seen.select("home_id", "origin", "day_index", day.alias("day"),
+                           F.coalesce(F.greatest(F.lit(0.0), rnd(raw, 2)), F.lit(0.0)).alias("forecast_kwh"))
+    out = forecast.join(days.withColumnRenamed("kwh", "actual_kwh"), ["home_id", "day"], "left")
+    actual = F.coalesce("actual_kwh", F.lit(0.0))
+    return out.select("home_id", "origin", "day_index", "day", "forecast_kwh", actual.alias("actual_kwh"),
+                      F.abs(F.col("forecast_kwh") - actual).alias("abs_error"))

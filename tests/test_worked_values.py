@@ -41,6 +41,16 @@ def test_device_registry_appends_entries_as_they_are(spark, cards):
         (1, "TV", None, "offline"), (1, "washing machine", None, "online"), (2, "AC Unit", None, "offline")}
 
 
+def test_approximate_runtime_counts_equal_instants(spark):
+    """Gaps of 1 to 5 hours after up to six readings at the first instant: each equal instant moves the median down."""
+    hours, rows = [0, 1, 3, 6, 10, 15], []
+    for device, copies in enumerate((0, 2, 4, 5)):
+        rows += [(len(rows) + i, device, datetime(2024, 12, 1, h), "a", 1.0, None) for i, h in enumerate([0] * copies + hours)]
+    rows.append((999, 9, datetime(2024, 12, 1), "a", 1.0, None))
+    got = {r.home_id: (r.n_active, r.gap_hours) for r in D.approx_device_runtime(spark.createDataFrame(rows, READING)).collect()}
+    assert got == {0: (6, 3.0), 1: (8, 2.0), 2: (10, 1.0), 3: (11, 0.0), 9: (1, 0.0)}
+
+
 def test_forecast_by_metric(spark):
     rows = [(1, 1, date(2025, 1, 1), 2.5, 0.3, None), (1, 2, date(2025, 1, 2), None, 0.0, 1.1)]
     forecast = spark.createDataFrame(rows, "home_id int, day_index int, day date, kwh double, cost_usd double, co2_kg double")

@@ -14,6 +14,9 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TITLED = HEADINGS | {"section"}
+COMMENT_IDS = {"comments", "replies", "respond", "disqus_thread"}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run on within a block of text.
@@ -40,10 +43,16 @@ def attributes(source: str) -> dict[str, str]:
 
 
 def style(name: str, source: str) -> str:
-    """An element's name with its classes, id and role: what a site's pages have in common."""
+    """An element's name with its classes, id and role: what a site's pages have in common.
+
+    Ids of headings and sections are left out: many tools make them from the
+    heading's words, so they tell the topic. Only those of reader comments stay.
+    """
     if not source.strip():
         return name
     have = attributes(source)
+    if name in TITLED and have.get("id", "").lower() not in COMMENT_IDS:
+        have.pop("id", None)
     return " ".join([name, *(w for k in ("class", "id", "role") for w in have.get(k, "").lower().split())])
 
 

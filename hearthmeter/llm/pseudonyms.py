@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmeter.llm.batches import unused
+
 ROUNDS = 8
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -20,7 +22,7 @@ HEX = "0123456789abcdef"
 KEY_SETTING = "spark.hearthmeter.pseudonym.key"
 
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}"
-SECRET = r"(?<![\p{L}0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}0-9])"
+SECRET = r"(?<![\p{L}0-9])[0-9A-Fa-f]{32,1024}(?![\p{L}0-9])"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![\p{{L}}0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
 ISO_DATE = r"(?<![0-9/.-])(?:1[0-9]|2[01])[0-9]{2}([-/.])[01][0-9]\1[0-3][0-9](?![0-9])"
@@ -175,25 +177,41 @@ def date(key: str, value: Column) -> Column:
 
 
 def email(key: str, value: Column) -> Column:
-    """The name and the host in front of the registered domain change; the domain stays."""
+    """The name and the host in front of the registered domain change; the domain stays.
+
+    Capital letters stay in their places and don't count, as in delivery.
+    """
     domain = F.regexp_extract(value, r"@(?:.*\.)??([^.@]+\.[^.@]+)$", 1)
     own = F.substr(value, F.lit(1), F.length(value) - F.length(domain))
-    return F.concat(permute_text(key, "email", own, [LOWER, LOWER.upper(), DIGITS]), domain)
+
+    def capitals(new: Column) -> Column:
+        char = lambda i: F.substr(new, i, F.lit(1))
+        placed = lambda i: F.when(F.substr(own, i, F.lit(1)).rlike("[A-Z]"), F.upper(char(i))).otherwise(char(i))
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(own)), placed), "")
+
+    return F.concat(let(permute_text(key, "email", F.translate(own, LOWER.upper(), LOWER), [LOWER, DIGITS]), capitals), domain)
 
 
 def phone(key: str, value: Column) -> Column:
-    """The digits after the country code change."""
-    code = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]|\+[0-9]{1,3}(?=\()|\+[0-9]{2})", 1)
-    return F.concat(code, permute_text(key, "phone", F.substr(value, F.length(code) + 1, F.length(value)), [DIGITS]))
+    """The digits after the country code change, however they are grouped. Only the codes 1 and 7 have one digit."""
+    code = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]|\+[0-9]{1,3}(?=\()|\+[17]|\+[0-9]{2})", 1)
+    own = F.substr(value, F.length(code) + 1, F.length(value))
+    new = permute_text(key, "phone", F.regexp_replace(own, "[^0-9]", ""), [DIGITS])
+    return F.concat(code, let(new, lambda digits: fill_digits(own, digits)))
+
+
+def secret(key: str, value: Column) -> Column:
+    """Other hexadecimal digits, in capitals if the value has no small letters."""
+    new = permute_text(key, "secret", F.lower(value), [HEX])
+    return F.when(value.rlike("[a-f]"), new).otherwise(F.upper(new))
 
 
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of a value that PATTERN found."""
     whole = lambda p: value.rlike(f"^(?:{p})$")
-    secret = lambda a: permute_text(key, "secret", value, [a])
     return (
         F.when(value.contains("@"), email(key, value))
-        .when(value.rlike("^[0-9a-f]{32,}$"), secret(HEX)).when(value.rlike("^[0-9A-F]{32,}$"), secret(HEX.upper()))
+        .when(value.rlike("^[0-9A-Fa-f]{32,}$"), secret(key, value))
         .when(whole(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), ipv4(key, value))
         .when(whole(r"[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4}"), date(key, value))
         .when(whole(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), permute_text(key, "social", value, [DIGITS]))
@@ -207,8 +225,9 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
 
     Found are e-mail addresses, IPv4 addresses, phone numbers, card numbers with
     a valid check digit, calendar dates of the years 1000 to 2199, social
-    security numbers and long hexadecimal secrets. The rest of a text stays as
-    it is. A null text stays null with no pseudonyms; a column ``n_pseudonyms``
+    security numbers and hexadecimal secrets of 32 to 1,024 digits. Different spellings of
+    a card, phone number, address or secret get the same pseudonym, spelt alike.
+    The rest of a text stays as it is. A null text stays null with no pseudonyms; a column ``n_pseudonyms``
     is replaced. ``key`` is the secret that fixes the permutations.
     """
     text = F.col("text")
@@ -226,8 +245,9 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
         return F.struct(joined.alias("text"), F.size(F.filter(pairs, lambda p: p["old"] != p["new"])).alias("n"))
 
     has = F.coalesce(text.rlike("[0-9@]"), F.lit(False))
-    done = documents.withColumn("_done", F.when(has, let(pattern, replaced)))
-    return done.withColumns({"text": F.coalesce("_done.text", "text"), "n_pseudonyms": F.coalesce("_done.n", F.lit(0))}).drop("_done")
+    new = unused(documents, "_done")
+    done = documents.withColumn(new, F.when(has, let(pattern, replaced)))
+    return done.withColumns({"text": F.coalesce(f"{new}.text", "text"), "n_pseudonyms": F.coalesce(f"{new}.n", F.lit(0))}).drop(new)
 
 
 def session_key(spark: SparkSession) -> str:

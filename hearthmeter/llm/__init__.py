@@ -1,9 +1,7 @@
 """Preparation of text corpora for language-model training.
 
 Each module holds one operator on Spark DataFrames. Executors receive the
-package's functions by value. Only the token archive and sequence packing need
-a copy of it on every executor (``spark.submit.pyFiles``), as their tasks share
-one word encoder in each Python process.
+package's functions by value and need no copy of it.
 """
 
 import sys

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+import sys
+from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: White space before a space: there, words can't be encoded apart.
@@ -50,20 +53,43 @@ class WordEncoder:
             self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers; null is empty."""
+        """The ids of each text as little-endian unsigned 32-bit numbers; null is empty.
+
+        Arrow splits the texts and numbers their distinct words, so Python
+        handles each distinct word once and numpy puts the ids in order.
+        """
+        if not texts:
+            return []
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        split = [None if ENTANGLED.search(t or "") else (t or "").split(" ") for t in texts]
-        new: set[str] = set()
-        for words in split:
-            new.update(words[1:] if words else ())
-        self._learn(list(new.difference(self.known)))
-        whole = iter(self._ids([t if words is None else words[0] for t, words in zip(texts, split, strict=True)]))
-        get = self.known.__getitem__
-        return [next(whole).tobytes() + b"".join(map(get, words[1:] if words else ())) for words in split]
+        texts = [t or "" for t in texts]
+        whole = [bool(ENTANGLED.search(t)) for t in texts]
+        split = pc.split_pattern(pa.array(["" if w else t for t, w in zip(texts, whole, strict=True)], pa.large_string()), " ")
+        first = split.offsets.to_numpy()[:-1]
+        numbered = split.values.dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in words if w not in self.known])
+        # A text's first word has no space before it, so its ids are its own; a text encoded whole has no other.
+        heads = self._ids([t if w else t.partition(" ")[0] for t, w in zip(texts, whole, strict=True)])
+        pieces = [*map(self.known.__getitem__, words), *map(np.ndarray.tobytes, heads)]
+        pool = np.frombuffer(b"".join(pieces), "<u4")
+        length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        piece = numbered.indices.to_numpy().astype(np.int64)
+        piece[first] = len(words) + np.arange(len(texts))
+        size = length[piece]
+        end = np.cumsum(size)
+        ids = pool[np.repeat((np.cumsum(length) - length)[piece] - (end - size), size) + np.arange(end[-1])].tobytes()
+        cuts = (4 * np.append((end - size)[first], end[-1])).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(path: str, job: str) -> WordEncoder:
-    """One encoder for all tasks of a job in this Python process; another job starts without its words."""
-    return WordEncoder(path)
+    """One encoder for all tasks of a job in this Python process; another job starts without its words.
+
+    Each task gets its own copy of this module's functions, so the encoder is
+    held where all of them find it: in a module made for it in the process.
+    """
+    held = vars(sys.modules.setdefault("word_encoder_of_process", ModuleType("word_encoder_of_process")))
+    if held.get("job") != (path, job):
+        held.update(job=(path, job), encoder=WordEncoder(path))
+    return held["encoder"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,6 +26,9 @@ RECORDS = (
     "record_id string, record_type string, refers_to string, target_uri string, record_date string, content_type string,"
     " source_headers map<string,string>, source_digest string, block_digest string, content_length long, block string, record binary"
 )
+#: Stands before the name of a source header, and of the source's digest, in a written record.
+SOURCE = "X-Source-"
+HEADER_NAME = re.compile(r"[A-Za-z0-9!#$%&'*+.^_`|~-]+")
 CONVERTED = ("text/html", "application/xhtml+xml", "text/plain")
 
 
@@ -59,6 +63,8 @@ def derive(response: dict) -> Iterator[dict]:
     source = response["payload_digest"] or digest(raw)
     page = read_page(payload) if kind in CONVERTED[:2] else None
     about = {"content-type": kind, "payload-length": len(raw), "title": page.title if page else None, "language": page.lang if page else None, "outlinks": page.links if page else []}
+    # A header whose name no record may carry stays in the column alone.
+    kept = {f"{SOURCE}{name}": value for name, value in headers.items() if HEADER_NAME.fullmatch(name)}
     made = [("metadata", "application/json", json.dumps(about, ensure_ascii=False))]
     if kind in CONVERTED:
         made.append(("conversion", "text/plain; charset=utf-8", "\n".join(t for _, t in page.blocks) if page else payload))
@@ -67,7 +73,8 @@ def derive(response: dict) -> Iterator[dict]:
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_type} {response["record_id"]} {source}')}>"
         fields = {
             "WARC-Type": record_type, "WARC-Record-ID": own, "WARC-Refers-To": response["record_id"], "WARC-Target-URI": response["target_uri"],
-            "WARC-Date": response["record_date"], "WARC-Payload-Digest": source, "WARC-Block-Digest": digest(data), "Content-Type": content_type, "Content-Length": str(len(data)),
+            "WARC-Date": response["record_date"], "WARC-Payload-Digest": digest(data), "WARC-Block-Digest": digest(data), "Content-Type": content_type, "Content-Length": str(len(data)),
+            f"{SOURCE}Payload-Digest": source, **kept,
         }
         yield {
             "record_id": own, "record_type": record_type, "refers_to": response["record_id"], "target_uri": response["target_uri"], "record_date": response["record_date"],

@@ -89,3 +89,32 @@ def forecast_accuracy_by_home(steps: DataFrame, current: DataFrame) -> DataFrame
         F.sum(F.when(scored, F.col("predicted_kwh"))).alias("predicted_kwh"),
         F.sum(F.when(scored, F.col("actual"))).alias("actual_kwh"),
         F.avg(F.when(scored, F.abs(F.col("predicted_kwh") - F.col("actual")))).alias("mae"))
+
+
+def nudge_effect(nudges: DataFrame, daily: DataFrame, n_days: int = 7) -> DataFrame:
+    """How each nudged home's mean daily kWh changed, next to homes without a nudge at the time.
+
+    ``nudges`` has reply_id, home_id and day; ``daily`` is `daily_usage`. The
+    ``n_days`` days before and after a nudge are compared, without its own day.
+    Every home's means around all days with a nudge come from one window over
+    its days; peers are summed by day, so homes are never paired.
+    """
+    days = nudges.select("day").distinct()
+    span = daily.groupBy("home_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = F.explode(F.sequence(F.date_sub("first", n_days), F.date_add("last", n_days)))
+    asked = span.select("home_id", calendar.alias("day")).join(days, "day", "left_semi").withColumn("asked", F.lit(True))
+    order = Window.partitionBy("home_id").orderBy("at")
+    rows = daily.select("home_id", "day", "kwh").unionByName(asked, allowMissingColumns=True).withColumn("at", F.unix_date("day"))
+    around = rows.select(
+        "home_id", "day", "asked", F.avg("kwh").over(order.rangeBetween(-n_days, -1)).alias("before"),
+        F.avg("kwh").over(order.rangeBetween(1, n_days)).alias("after")).where("asked").drop("asked")
+    near = F.explode(F.sequence(F.date_sub("day", n_days), F.date_add("day", n_days)))
+    nudged = nudges.select("home_id", near.alias("day")).distinct()
+    change = F.col("after") - F.col("before")
+    peers = (around.where(change.isNotNull()).join(nudged, ["home_id", "day"], "left_anti")
+             .groupBy("day").agg(F.count(F.lit(1)).alias("n_peers"), F.avg(change).alias("peer_change")))
+    found = nudges.join(around, ["home_id", "day"], "left").join(peers, "day", "left")
+    return found.select(
+        "reply_id", "home_id", "day", rnd("before", 6).alias("before_kwh"), rnd("after", 6).alias("after_kwh"),
+        F.coalesce("n_peers", F.lit(0)).alias("n_peers"), rnd("peer_change", 6).alias("peer_change_kwh"),
+        rnd(change - F.col("peer_change"), 6).alias("effect_kwh"))

@@ -161,3 +161,23 @@ REFERENCE_SQL = {
     "rolling_means": ROLLING_MEANS_SQL,
     "lags_and_target": LAGS_AND_TARGET_SQL,
 }
+
+USAGE_HISTORY_TRENDS_SQL = f"""WITH {CURRENT_READINGS},
+placed AS (
+  SELECT c.home_id, CAST(c.ts AS DATE) AS day, c.kwh, c.kwh * c.tariff AS cost,
+    coalesce({_trim('h.region')}, 'Unknown') AS r, coalesce({_trim('h.city')}, 'Unknown') AS t
+  FROM cur c LEFT JOIN home_profiles h USING (home_id) WHERE c.ts IS NOT NULL),
+leveled AS (
+  SELECT *, 'fleet' AS level, 'All' AS region, 'All' AS city FROM placed
+  UNION ALL SELECT *, 'region', r, 'All' FROM placed
+  UNION ALL SELECT *, 'city', r, t FROM placed),
+periods AS (
+  SELECT *, p AS period, CAST(date_trunc(p, day) AS DATE) AS start_date
+  FROM leveled, (VALUES ('day'), ('week'), ('month')) AS v(p)),
+totals AS (
+  SELECT level, region, city, period, start_date, count(DISTINCT home_id) AS n_homes,
+    coalesce(sum(kwh), 0.0) AS kwh, coalesce(sum(cost), 0.0) AS cost_usd
+  FROM periods GROUP BY ALL)
+SELECT a.*, a.kwh * 0.45 AS co2_kg, a.kwh / a.n_homes AS kwh_per_home, b.kwh / b.n_homes AS previous_kwh_per_home
+FROM totals a LEFT JOIN totals b ON a.level = b.level AND a.region = b.region AND a.city = b.city AND a.period = b.period
+  AND b.start_date = CAST(a.start_date - CASE a.period WHEN 'day' THEN INTERVAL 1 DAY WHEN 'week' THEN INTERVAL 7 DAY ELSE INTERVAL 1 MONTH END AS DATE)"""

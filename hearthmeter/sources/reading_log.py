@@ -6,7 +6,11 @@ job that stops anywhere can be replayed.
 
 A correction may move a reading to another day. Each batch therefore also adds
 a marker (``gone``) to every other day that holds a version of the reading. The
-rows of one day alone then tell which readings are current on it.
+rows of one day alone then tell which readings are current on it. A batch has
+one row for each reading and day.
+
+Whole rows are shuffled once for each batch: they go to their day, large days
+in slices by reading, and are merged there.
 
 Two further parts keep the work of a batch and of a reader in proportion to
 what they need, however long the log is:
@@ -24,18 +28,20 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType
 
-from hearthmeter.sources.readings import READING_COLUMNS, merge_reading_corrections
+from hearthmeter.sources.readings import READING_COLUMNS
 from hearthmeter.sources.paths import numbered_folders, partition_values, path_exists
 
-DAY, BATCH, BUCKETS, BUCKET = "pday", "batch", "buckets", "bucket"
+DAY, BATCH, BUCKETS, BUCKET, SLICE = "pday", "batch", "buckets", "bucket", "slice"
 #: The partition of readings without a time.
 NO_DAY = "none"
 #: Buckets that a batch may have in the index, and delivered rows for which it gets another; powers of two.
 MOST_BUCKETS, BUCKET_ROWS = 1 << 10, 1 << 17
+#: A day of a batch gets another slice for so many readings.
+SLICE_ROWS = 1 << 18
 VALUES = [c for c in READING_COLUMNS if c != "reading_id"]
 
 
@@ -49,6 +55,13 @@ def bucket_of(buckets: int) -> Column:
     return F.pmod(F.xxhash64("reading_id"), F.lit(buckets))
 
 
+def last_versions(rows: DataFrame, *places: str) -> DataFrame:
+    """The row of each reading in each place that was received last, be it a version or a marker."""
+    # A marker and the version that it announces have one time; on the version's own day there is no such marker.
+    last = rows.groupBy(*places, "reading_id").agg(F.max_by(F.struct("gone", *VALUES), "received_at").alias("r"))
+    return last.select(*places, "reading_id", "r.*")
+
+
 def extended(schema: StructType, **added: DataType) -> StructType:
     """A schema with further columns."""
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in added.items())])
@@ -86,25 +99,39 @@ class ReadingLog:
 
     def append(self, deliveries: DataFrame, batch: int) -> None:
         """Add a batch of delivered rows. Only batches with a lower number count as earlier ones."""
-        new = merge_reading_corrections(deliveries.select(*READING_COLUMNS)).withColumn(DAY, day_of())
+        rows = deliveries.select(*READING_COLUMNS, day_of().alias(DAY), F.lit(False).alias("gone"))
         # At most one row for each possible bucket.
         found = deliveries.groupBy(bucket_of(MOST_BUCKETS).alias(BUCKET)).agg(
             F.min("reading_id").alias("low"), F.max("reading_id").alias("high"), F.count("*").alias("n")).collect()
-        buckets = min(MOST_BUCKETS, 1 << (sum(r.n for r in found) // BUCKET_ROWS).bit_length())
-        older = self.older_places(batch, found).select(*self.places.names)
-        seen = older.join(new.select("reading_id"), "reading_id", "left_semi").unionByName(new.select(*self.places.names))
+        delivered = sum(r.n for r in found)
+        buckets = min(MOST_BUCKETS, 1 << (delivered // BUCKET_ROWS).bit_length())
+        # The index comes first: without versions of the same number it is written anew by the next batch.
+        places = (rows.select(*self.places.names, bucket_of(buckets).alias(BUCKET)).repartition(buckets, BUCKET)
+                  .groupBy(BUCKET, "reading_id", DAY).agg(F.max("received_at").alias("received_at")))
+        (places.withColumn("days", F.count("*").over(Window.partitionBy(BUCKET, "reading_id"))).withColumn(BUCKETS, F.lit(buckets))
+         .sortWithinPartitions(BUCKET, "reading_id")
+         .write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(f"{self.path}/index/{BATCH}={batch}"))
+        here = self._part(f"index/{BATCH}={batch}", extended(self.places, days=LongType()))
+        rows = rows.unionByName(self._markers(here, self.older_places(batch, found)), allowMissingColumns=True)
+        if max((r.n for r in found), default=0) > BUCKET_ROWS + 2 * delivered // len(found):
+            # Some reading was delivered very often: its rows are merged before they meet in one task.
+            rows = last_versions(rows, DAY)
+        # Only large days are listed; their number is bounded by the calendar.
+        large = here.groupBy(DAY).agg((1 + F.floor(F.count("*") / SLICE_ROWS)).alias("slices")).where("slices > 1")
+        rows = rows.join(F.broadcast(large), DAY, "left").withColumn(SLICE, F.pmod(F.xxhash64("reading_id"), F.coalesce("slices", F.lit(1))))
+        (last_versions(rows.repartition(DAY, SLICE), DAY, SLICE).drop(SLICE)
+         .write.mode("overwrite").partitionBy(DAY).parquet(f"{self.path}/versions/{BATCH}={batch}"))
+
+    def _markers(self, here: DataFrame, older: DataFrame) -> DataFrame:
+        """Markers for the days that readings of a batch have left, from their places in it and in earlier batches."""
+        known = older.select("reading_id", F.struct("received_at", DAY).alias("before"))
+        both = known.join(here, "reading_id").select("reading_id", F.inline(F.array("before", F.struct("received_at", DAY))))
+        seen = both.unionByName(here.where("days > 1").select(*both.columns))
         last = seen.groupBy("reading_id").agg(F.max(F.struct("received_at", DAY)).alias("last"), F.collect_set(DAY).alias("days"))
         # A marker has the time of the version that it announces.
-        markers = last.where(F.size("days") > 1).select(
+        return last.where(F.size("days") > 1).select(
             "reading_id", F.col("last.received_at").alias("received_at"),
             F.explode(F.array_remove("days", F.col(f"last.{DAY}"))).alias(DAY), F.lit(True).alias("gone"))
-        rows = new.withColumn("gone", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-        # The index comes first: without versions of the same number it is written anew by the next batch.
-        (new.select(*self.places.names, F.lit(buckets).alias(BUCKETS), bucket_of(buckets).alias(BUCKET))
-         .hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "reading_id")
-         .write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(f"{self.path}/index/{BATCH}={batch}"))
-        (rows.hint("rebalance", DAY).sortWithinPartitions(DAY, "reading_id")
-         .write.mode("overwrite").partitionBy(DAY).parquet(f"{self.path}/versions/{BATCH}={batch}"))
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches."""
@@ -153,6 +180,4 @@ class ReadingLog:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         """The latest version of each reading on each day, unless it has gone from there."""
-        # A marker and the version that it announces have one time; on the version's own day there is no such marker.
-        last = rows.groupBy(DAY, "reading_id").agg(F.max_by(F.struct("gone", *VALUES), "received_at").alias("r"))
-        return last.where(~F.col("r.gone")).select("reading_id", *[F.col(f"r.{c}").alias(c) for c in VALUES])
+        return last_versions(rows, DAY).where("not gone").select(*READING_COLUMNS)

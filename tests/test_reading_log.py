@@ -137,3 +137,18 @@ def test_the_merge_job_keeps_its_table(spark, data_root):
     want = merge_reading_corrections(spark.read.parquet(f"{folder}/meter_readings.parquet")).toPandas()
     assert_frames_match(first, want, ["reading_id"])
     assert_frames_match(again, want, ["reading_id"])
+
+
+def test_a_batch_holds_one_row_for_each_reading_and_day(spark, sf0001, monkeypatch):
+    """Also where large days are split into slices and some reading was delivered very often."""
+    monkeypatch.setattr(reading_log, "SLICE_ROWS", 20)
+    monkeypatch.setattr(reading_log, "BUCKET_ROWS", 50)
+    deliveries = moved(spark, sf0001)
+    often = deliveries[0].limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy")
+    deliveries[0] = deliveries[0].unionByName(often)
+    log = ReadingLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/readings", deliveries[0].schema)
+    for delivery in deliveries:
+        log.merge(delivery)
+    assert log.versions().groupBy("batch", "pday", "reading_id").count().where("count > 1").count() == 0
+    want = merge_reading_corrections(deliveries[0].unionByName(deliveries[1]).unionByName(deliveries[2]))
+    assert_frames_match(log.current().toPandas(), want.toPandas(), ["reading_id"])

@@ -7,7 +7,8 @@ job that stops anywhere can be replayed.
 A correction may move a reading to another day. Each batch therefore also adds
 a marker (``gone``) to every other day that holds a version of the reading. The
 rows of one day alone then tell which readings are current on it. A batch has
-one row for each reading and day.
+one row for each reading and day, so what a single batch holds needs no merging
+when it is read.
 
 Whole rows are shuffled once for each batch: they go to their day, large days
 in slices by reading, and are merged there.
@@ -168,7 +169,7 @@ class ReadingLog:
         # Batches that were not finished are left out.
         later = chosen(self.versions()).where(F.col(BATCH).isin(batches)).drop(BATCH)
         if base < 0:
-            return self._latest(later)
+            return later.where("not gone").select(*READING_COLUMNS) if len(batches) == 1 else self._latest(later)
         schema = extended(self.readings, **{DAY: StringType()})
         stored = chosen(self.spark.read.schema(schema).parquet(f"{self.path}/snapshots/{BATCH}={base}"))
         if not batches:

@@ -152,3 +152,12 @@ def test_a_batch_holds_one_row_for_each_reading_and_day(spark, sf0001, monkeypat
     assert log.versions().groupBy("batch", "pday", "reading_id").count().where("count > 1").count() == 0
     want = merge_reading_corrections(deliveries[0].unionByName(deliveries[1]).unionByName(deliveries[2]))
     assert_frames_match(log.current().toPandas(), want.toPandas(), ["reading_id"])
+
+
+def test_a_single_batch_is_read_without_merging(spark, sf0001):
+    log = ReadingLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/readings", spark.read.parquet(f"{sf0001}/meter_readings.parquet").schema)
+    first = moved(spark, sf0001)
+    everything = first[0].unionByName(first[1]).unionByName(first[2])
+    log.merge(everything)
+    assert "Exchange" not in log.current()._jdf.queryExecution().executedPlan().toString()
+    assert_frames_match(log.current().toPandas(), merge_reading_corrections(everything).toPandas(), ["reading_id"])

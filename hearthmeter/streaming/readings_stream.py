@@ -81,8 +81,8 @@ class CurrentReadingsUpsert:
         touched = spark.createDataFrame([(d,) for d in days if d != NO_DAY], f"{DAY} string")
         for name, (result, time_column) in self.results.items():
             rows = result(current).withColumn(DAY, F.to_date(time_column).cast("string"))
-            # The outer join leaves a row without values for a day that has lost all its readings.
-            rows = touched.join(rows, DAY, "left")
+            # Each day also gets a row without values, so that one that has lost all its readings has newest results too.
+            rows = rows.unionByName(touched, allowMissingColumns=True)
             (rows.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY)
              .parquet(f"{self.state_dir}/results/{name}/{BATCH}={batch_id}"))
 

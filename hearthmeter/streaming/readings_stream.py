@@ -96,7 +96,8 @@ def read_result(spark: SparkSession, path: str, schema: StructType | None = None
     """The newest results of every day. Without ``schema`` (see `result_schema`) there must be some."""
     rows = spark.read.parquet(path) if schema is None else read_written(spark, path, schema)
     newest = rows.groupBy(DAY).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(newest, [DAY, BATCH], "left_semi").where(F.col("home_id").isNotNull()).drop(DAY, BATCH)
+    # One row for each day.
+    return rows.join(F.broadcast(newest), [DAY, BATCH], "left_semi").where(F.col("home_id").isNotNull()).drop(DAY, BATCH)
 
 
 def run_readings_upsert(source: DataFrame, state_dir: str, results, checkpoint: str,

@@ -161,3 +161,17 @@ def test_a_single_batch_is_read_without_merging(spark, sf0001):
     log.merge(everything)
     assert "Exchange" not in log.current()._jdf.queryExecution().executedPlan().toString()
     assert_frames_match(log.current().toPandas(), merge_reading_corrections(everything).toPandas(), ["reading_id"])
+
+
+def test_results_are_read_without_moving_their_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 5.0, 0, "a"), (1, 6.0, 1, "a"), (2, 7.0, 0, "b"), (None, None, 1, "b"), (3, 8.0, 0, "c")],
+                                 "home_id long, kwh double, batch long, pday string")
+    rows.write.partitionBy("batch", "pday").parquet(f"{tmp_path}/results")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = RS.read_result(spark, f"{tmp_path}/results")
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, got.collect())) == [(1, 6.0), (3, 8.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -8,10 +8,16 @@ whole home in one task, so a home with a huge series still spreads out:
 - row-framed windows (lags, the next value, rolling means) run per (home,
   block of BLOCK positions), with the few rows before and after each block
   copied in as halo rows so frames that cross a block edge stay exact.
+
+Where every home is short, `whole_home_rows` gives the same values and moves each
+row once: the windows of a home then follow each other in one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,16 +98,17 @@ def hourly_series(readings: DataFrame) -> DataFrame:
     return hours.withColumn("row_id", F.timestamp_diff("HOUR", ts_lit("1970-01-01"), F.col("ts")))
 
 
-def ingest_training_series(history: DataFrame) -> DataFrame:
-    """Rows with a time and kWh, numbered per home in time order (seq from 0).
-
-    ``history`` has row_id, home_id, ts and kwh, and any of the columns OPTIONAL.
-    """
+def training_rows(history: DataFrame) -> DataFrame:
+    """Rows with a time and kWh. ``history`` has row_id, home_id, ts and kwh, and any of the columns OPTIONAL."""
     missing = [c for c in SERIES_COLUMNS if c not in history.columns and c not in OPTIONAL]
     if missing:
         raise ValueError(f"a training series needs the columns {missing}")
-    rows = history.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull()).select(*present(SERIES_COLUMNS, history))
-    return dense_position(rows, F.to_date("ts"), ["ts", "row_id"], "seq", "n_rows")
+    return history.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull()).select(*present(SERIES_COLUMNS, history))
+
+
+def ingest_training_series(history: DataFrame) -> DataFrame:
+    """The `training_rows` of a history, numbered per home in time order (seq from 0)."""
+    return dense_position(training_rows(history), F.to_date("ts"), ["ts", "row_id"], "seq", "n_rows")
 
 
 def calendar_columns(ts="ts"):
@@ -148,17 +155,42 @@ TABLE_COLUMNS = ("row_id", "home_id", "ts", "pos", "n", "kwh_next", "kwh", "ma3"
                  "comfort_level")
 
 
+def _complete(feats: DataFrame) -> Column:
+    """Whether a row has a value in every column that a model needs."""
+    return reduce(and_, [F.col(c).isNotNull() for c in present(REQUIRED, feats)])
+
+
 def training_table(series: DataFrame) -> DataFrame:
     """Model-ready rows: features computed first, then every row with a missing value dropped."""
     feats = framed(series.select("*", *calendar_columns()), "seq", {**ROLLING, **LAGS})
-    complete = None
-    for c in present(REQUIRED, feats):
-        cond = F.col(c).isNotNull()
-        complete = cond if complete is None else complete & cond
-    kept = dense_position(feats.where(complete), F.floor(F.col("seq") / BLOCK), ["seq"], "pos", "n")
+    kept = dense_position(feats.where(_complete(feats)), F.floor(F.col("seq") / BLOCK), ["seq"], "pos", "n")
     return kept.select(*present(TABLE_COLUMNS, kept))
 
 
+#: Rows of one home that may be sorted in one task: hourly rows of 14 years.
+SHORT = 1 << 17
+
+
+def all_short(history: DataFrame) -> bool:
+    """Whether no home has more than SHORT rows."""
+    return (history.groupBy("home_id").count().agg(F.max("count")).first()[0] or 0) <= SHORT
+
+
+def whole_home_rows(history: DataFrame) -> DataFrame:
+    """The rows of `training_table`, and those with a missing value, which have no ``pos``.
+
+    For homes of at most about SHORT rows. Rows are shuffled once, by home.
+    """
+    rows = training_rows(history)
+    home = Window.partitionBy("home_id")
+    ordered = home.orderBy("ts", "row_id")
+    feats = rows.select("*", *calendar_columns(), *[fn(ordered).alias(name) for name, fn in {**ROLLING, **LAGS}.items()])
+    feats = feats.withColumn("_complete", _complete(feats))
+    upto = F.count_if("_complete").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = feats.withColumns({"pos": F.when(F.col("_complete"), (upto - 1).cast("int")), "n": F.count_if("_complete").over(home)})
+    return placed.select(*present(TABLE_COLUMNS, placed))
+
+
 def _split_sizes(n):
     s = F.floor(n * F.lit(C.TRAIN_FRACTION))
     train = F.greatest(F.lit(0), s - C.SPLIT_GAP_ROWS)

@@ -172,7 +172,9 @@ def fit(vectors: DataFrame) -> DataFrame:
     """
     train = vectors.where(F.col("role") == "train").select("mk", F.col("kwh_next").cast("double").alias("y"), "x")
     sums = train.mapInArrow(_make_summer(), "mk bigint, gram array<double>")
-    sums = sums.select("mk", F.posexplode("gram").alias("at", "value")).groupBy("mk", "at").agg(F.sum("value").alias("value"))
+    # A model's sums meet once: adding them up and solving follow in the same task.
+    sums = sums.repartition("mk").select("mk", F.posexplode("gram").alias("at", "value"))
+    sums = sums.groupBy("mk", "at").agg(F.sum("value").alias("value"))
     return sums.groupBy("mk").applyInPandas(_make_solver(float(C.RIDGE_ALPHA)), "mk bigint, at int, weight double")
 
 

@@ -156,18 +156,20 @@ def train_from_readings(spark: SparkSession, folder: str, out_dir: str | None =
     Readings know nothing of a home's size, occupants, heating or the humidity,
     so the models do without these features.
     """
-    return train_and_store(FE.hourly_series(usage.current(spark, folder, *FE.HOURLY_SOURCES)), out_dir)
+    hours = FE.hourly_series(usage.current(spark, folder, *FE.HOURLY_SOURCES))
+    return train_and_store(hours, out_dir, short=True)
 
 
-def train_and_store(history: DataFrame, out_dir: str | None = None) -> DataFrame:
+def train_and_store(history: DataFrame, out_dir: str | None = None, short: bool | None = None) -> DataFrame:
     """Check, split, fit, evaluate, forecast, and persist models and forecasts below ``out_dir`` (default: a new folder).
 
     ``history`` may lack optional feature columns (`features.OPTIONAL`). A home
     that fails its checks is reported with its status; it never stops the job.
+    ``short`` is that of `training_jobs.checked_table`.
     """
     spark = history.sparkSession
     out = out_dir or new_run_dir(spark, "training")
-    t = train(history)
+    t = train(history, short)
     write_models(coefficient_table(t.coef, t.levels), f"{out}/models")
     write_forecasts(RG.recursive_forecast(t.rows, t.coef, t.levels, t.cadence), f"{out}/forecasts")
     written = spark.read.schema(FORECAST_FILE_SCHEMA).json(f"{out}/forecasts")

@@ -21,21 +21,36 @@ def training(spark, folder) -> SimpleNamespace:
     return train(Tables(spark, folder).usage_history)
 
 
-def encode(usage_history: DataFrame) -> SimpleNamespace:
+def checked_table(history: DataFrame, short: bool | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored model-ready rows of a history, and whether each home can be trained.
+
+    ``short`` tells whether every home has few rows (`features.SHORT`); by default they are counted.
+    """
+    if FE.all_short(history) if short is None else short:
+        series = materialize(FE.whole_home_rows(history))
+        table = series.where(F.col("pos").isNotNull())
+    else:
+        series = FE.ingest_training_series(history)
+        table = materialize(FE.training_table(series))
+    return table, materialize(FE.training_checks(series, table))
+
+
+def encode(history: DataFrame, short: bool | None = None) -> SimpleNamespace:
     """The stages up to encoded rows; tables that later stages share are computed and stored at once."""
-    series = FE.ingest_training_series(usage_history)
-    table = materialize(FE.training_table(series))
-    checks = materialize(FE.training_checks(series, table))
-    rows = RG.ok_rows(table, checks)
+    table, checks = checked_table(history, short)
+    rows = table.withColumn("role", RG.split_role())
     stats, levels = RG.train_statistics(rows)
-    vectors = materialize(RG.encoded_vectors(rows, stats, levels))
-    return SimpleNamespace(series=series, table=table, checks=checks, rows=rows, stats=stats,
-                           levels=levels, vectors=vectors)
+    # Only homes that passed have statistics, so joins with these leave out the rows of all others.
+    ok = checks.where(F.col("status") == "ok").select(F.col("home_id").alias("mk"))
+    stats = materialize(stats.join(ok, "mk", "left_semi"))
+    # Not stored: fitting reads the train rows and evaluation the test rows, so no row is encoded twice.
+    vectors = RG.encoded_vectors(rows, stats, levels)
+    return SimpleNamespace(table=table, checks=checks, rows=rows, stats=stats, levels=levels, vectors=vectors)
 
 
-def train(usage_history: DataFrame) -> SimpleNamespace:
+def train(history: DataFrame, short: bool | None = None) -> SimpleNamespace:
     """Every training stage: encoded rows, fitted coefficients and each home's sampling cadence."""
-    t = encode(usage_history)
+    t = encode(history, short)
     t.coef = materialize(RG.coefficients(RG.fit(t.vectors), t.stats, t.levels))
     t.cadence = FE.sampling_cadence(t.table)
     return t
@@ -95,7 +110,5 @@ def recursive_forecast(spark, folder) -> DataFrame:
 
 
 def pooled_ridge_fit(spark, folder) -> DataFrame:
-    series = FE.ingest_training_series(Tables(spark, folder).usage_history)
-    table = materialize(FE.training_table(series))
-    checks = materialize(FE.training_checks(series, table))
+    table, checks = checked_table(Tables(spark, folder).usage_history)
     return RG.pooled_ridge_fit(RG.ok_rows(table, checks))

@@ -7,11 +7,13 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hearthmeter.operators import calibration
 from hearthmeter.operators import features as FE
 from hearthmeter.plans import folder_jobs, store_jobs
 from hearthmeter.sources.text_lines import file_numbers, read_lines
+from tests.helpers import assert_frames_match
 
 READING = "reading_id long, home_id long, ts timestamp_ntz, kwh double, outdoor_c double, tariff double"
 
@@ -113,6 +115,35 @@ def test_training_without_optional_columns_matches_a_closed_form(spark, readings
     assert features == {"kwh", "ma3", "ma12", "lag1", "lag2", "temp_out_c", "hour", "dayofweek", "is_peak", "tariff_usd_per_kwh", "(intercept)"}
 
 
+def test_training_computes_each_row_of_a_history_once(spark, readings, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(kwh):
+        computed.add(1)
+        return kwh
+
+    series = FE.hourly_series(spark.createDataFrame(readings, READING)).localCheckpoint()
+    history = series.withColumn("kwh", counted.asNondeterministic()("kwh"))
+    got = store_jobs.train_and_store(history, str(tmp_path / "out")).toPandas()
+    assert computed.value == series.count()
+    in_blocks = store_jobs.train_and_store(series, str(tmp_path / "blocks"), short=False).toPandas()
+    assert_frames_match(got, in_blocks, ["home_id"])
+
+
+def test_short_homes_get_the_rows_of_the_training_table(spark, readings):
+    rows = [(i, home, ts, kwh, t) for i, home, ts, kwh, t, _ in readings]
+    # Two rows of one time stand in the order of their ids.
+    rows += [(-i - 9, home, ts, 2.0, t) for i, home, ts, _, t in rows[:50]]
+    history = spark.createDataFrame(rows, "row_id long, home_id long, ts timestamp_ntz, kwh double, humidity double")
+    series = FE.ingest_training_series(history)
+    every = FE.whole_home_rows(history).localCheckpoint()
+    assert every.count() == series.count()
+    expected, got = FE.training_table(series), every.where("pos is not null")
+    assert got.dtypes == expected.dtypes
+    assert_frames_match(got.toPandas(), expected.toPandas(), ["row_id"])
+
+
 def test_series_must_have_its_required_columns(spark):
     with pytest.raises(ValueError, match="kwh"):
         FE.ingest_training_series(spark.createDataFrame([], "row_id long, home_id long, ts timestamp_ntz"))

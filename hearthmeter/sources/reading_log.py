@@ -114,7 +114,7 @@ class ReadingLog:
          .write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(f"{self.path}/index/{BATCH}={batch}"))
         here = self._part(f"index/{BATCH}={batch}", extended(self.places, days=LongType()))
         rows = rows.unionByName(self._markers(here, self.older_places(batch, found)), allowMissingColumns=True)
-        if max((r.n for r in found), default=0) > BUCKET_ROWS + 2 * delivered // len(found):
+        if max((r.n for r in found), default=0) > BUCKET_ROWS + 2 * delivered // max(len(found), 1):
             # Some reading was delivered very often: its rows are merged before they meet in one task.
             rows = last_versions(rows, DAY)
         # Only large days are listed; their number is bounded by the calendar.

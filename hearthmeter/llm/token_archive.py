@@ -32,8 +32,8 @@ END = np.zeros(1, "<u4").tobytes()
 def apart(found: np.ndarray) -> np.ndarray:
     """Of positions in ascending order, marks every other one of each run of neighbours, from its first on."""
     new = np.concatenate([[True], np.diff(found) > 1])
-    start = np.maximum.accumulate(np.where(new, np.arange(len(found)), 0))
-    return (np.arange(len(found)) - start) % 2 == 0
+    place = np.arange(len(found))
+    return (place - np.maximum.accumulate(place * new)) & 1 == 0
 
 
 def compress(ids: np.ndarray, first_symbol: int, rounds: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,18 +120,23 @@ class Shard:
         self.lengths = np.frombuffer(data, "<i8", docs, at := at + 8 * docs)
         self.sequence = np.frombuffer(data, f"<u{wide}", length, at + 8 * docs).astype(np.uint32)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
-        width = np.ones(length, np.int64)
-        compound = self.sequence >= self.first
-        width[compound] = self.widths[self.sequence[compound] - self.first]
-        self.ends = np.cumsum(width)
+        # What every symbol stands for, one after the other: first the plain ids, then the rules.
+        plain = np.arange(self.first, dtype=np.uint32)
+        self.pool = np.concatenate([plain, expand(self.first + np.arange(n_rules, dtype=np.uint32), self.rules, self.first)])
+        self.width = np.concatenate([np.ones(self.first, np.int64), self.widths])
+        self.place = np.cumsum(self.width) - self.width
+        self.ends = np.cumsum(self.width[self.sequence])
 
     def ids(self, start: int, stop: int) -> np.ndarray:
-        """Ids ``start`` to ``stop`` of the shard, by expanding only the symbols that hold them."""
+        """Ids ``start`` to ``stop`` of the shard, by looking up only the symbols that hold them."""
         if stop <= start:
             return np.zeros(0, np.uint32)
         a, b = np.searchsorted(self.ends, start, "right"), np.searchsorted(self.ends, stop, "left")
         before = self.ends[a - 1] if a else 0
-        return expand(self.sequence[a : b + 1], self.rules, self.first)[start - before : stop - before]
+        symbols = self.sequence[a : b + 1]
+        shift = self.place[symbols] - (self.ends[a : b + 1] - self.width[symbols])
+        found = self.pool[np.repeat(shift, self.width[symbols]) + np.arange(before, self.ends[b])]
+        return found[start - before : stop - before]
 
     def document(self, k: int) -> np.ndarray:
         return self.ids(self.starts[k], self.starts[k + 1])

@@ -14,15 +14,21 @@ from hearthmeter.llm import decontamination, line_quality, near_duplicates, pseu
 from hearthmeter.session import materialize, new_run_dir
 
 
-def rows_with(docs: DataFrame, *columns: str) -> DataFrame:
-    """The columns an operator reads, and each whole row in ``_row``, safe from result columns of the same name."""
-    return docs.select(F.struct("*").alias("_row"), *columns)
+def rows_with_text(docs: DataFrame) -> DataFrame:
+    """The text an operator reads, and the other columns in ``_row``, safe from result columns of the same name."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("_row"), "text")
+
+
+def whole_rows(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from rows of ``rows_with_text``."""
+    return found.select(*(F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     model = line_quality.fit_lines(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return line_quality.quality_rules(rows_with(docs, "text"), model, ["_row"]).where("kept").select("_row.*")
+    kept = line_quality.quality_rules(rows_with_text(docs), model, ["_row", "text"]).where("kept")
+    return whole_rows(kept, docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,12 +45,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.find_passages(rows_with(docs, "text"), benchmark, ["_row"]).where("not contaminated").select("_row.*")
+    clean = decontamination.find_passages(rows_with_text(docs), benchmark, ["_row", "text"]).where("not contaminated")
+    return whole_rows(clean, docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in place of personal values; ``n_chars`` follows the new text."""
-    hidden = pseudonyms.pseudonymize(rows_with(docs, "text"), pseudonyms.session_key(spark))
+    hidden = pseudonyms.pseudonymize(rows_with_text(docs), pseudonyms.session_key(spark))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return hidden.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 

@@ -40,6 +40,8 @@ def append_results(
     kinds = [to_arrow_type(f.dataType) for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow keeps what earlier tasks of this process have freed.
+        pa.default_memory_pool().release_unused()
         compute = make()
         for batch in batches if rows is None else (b.slice(at, rows) for b in batches for at in range(0, len(b), rows)):
             found = compute(*(batch.column(c).to_pylist() for c in reads))

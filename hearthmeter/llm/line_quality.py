@@ -25,6 +25,8 @@ DIGITS = bytes(range(48, 58))
 FEATURES = 9
 #: Lines per training sequence; longer texts are trained on as several sequences.
 STRETCH = 16
+#: Texts that are measured at a time.
+TEXTS = 256
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " n_lines long, n_content_lines long, content_share double, base_failed boolean, kept boolean"
@@ -183,7 +185,7 @@ def quality_rules(
 
         return run
 
-    return append_results(documents, measure, RESULT, ["text"], keeps)
+    return append_results(documents, measure, RESULT, ["text"], keeps, TEXTS)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,21 +31,21 @@ def cut_pieces(documents: DataFrame, tokenizer: str | None = None, size: int = 2
     tokenizer, job = tokenizer or default_tokenizer(), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, job)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                here = batch.slice(at, 500)
-                for doc, ids in zip(here.column("doc_id").to_pylist(), encoder.encode(here.column("text").to_pylist()), strict=True):
-                    ids += bytes(4)
-                    n, start, piece = len(ids) // 4, 0, 0
-                    while start < n:
-                        stop = start + ((n - start - 1) % size + 1 if not piece else size)
-                        rows.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
-                        start, piece = stop, piece + 1
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        with shared_encoder(tokenizer, job) as encoder:
+            for batch in batches:
+                for at in range(0, len(batch), 500):
+                    rows = []
+                    here = batch.slice(at, 500)
+                    for doc, ids in zip(here.column("doc_id").to_pylist(), encoder.encode(here.column("text").to_pylist()), strict=True):
+                        ids += bytes(4)
+                        n, start, piece = len(ids) // 4, 0, 0
+                        while start < n:
+                            stop = start + ((n - start - 1) % size + 1 if not piece else size)
+                            rows.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                            start, piece = stop, piece + 1
+                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                    columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 

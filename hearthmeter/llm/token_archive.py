@@ -155,25 +155,25 @@ def write_archive(
     tokenizer, job = tokenizer or default_tokenizer(), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, job)
-        part, shard, docs, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
-
-        def out() -> pa.RecordBatch:
-            data = write_shard(docs, parts, len(encoder.width), rounds, least)
-            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([shard]), pa.array([size]), pa.array([data], pa.binary())], ["part", "shard", "n_ids", "data"])
-
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                here = batch.slice(at, 500)
-                for doc, ids in zip(here.column("doc_id").to_pylist(), encoder.encode(here.column("text").to_pylist()), strict=True):
-                    docs.append(doc)
-                    parts.append(ids + END)
-                    size += len(ids) // 4 + 1
-                    if size >= shard_ids:
-                        yield out()
-                        shard, docs, parts, size = shard + 1, [], [], 0
-        if docs:
-            yield out()
+        with shared_encoder(tokenizer, job) as encoder:
+            part, shard, docs, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
+
+            def out() -> pa.RecordBatch:
+                data = write_shard(docs, parts, len(encoder.width), rounds, least)
+                return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([shard]), pa.array([size]), pa.array([data], pa.binary())], ["part", "shard", "n_ids", "data"])
+
+            for batch in batches:
+                for at in range(0, len(batch), 500):
+                    here = batch.slice(at, 500)
+                    for doc, ids in zip(here.column("doc_id").to_pylist(), encoder.encode(here.column("text").to_pylist()), strict=True):
+                        docs.append(doc)
+                        parts.append(ids + END)
+                        size += len(ids) // 4 + 1
+                        if size >= shard_ids:
+                            yield out()
+                            shard, docs, parts, size = shard + 1, [], [], 0
+            if docs:
+                yield out()
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, "part long, shard long, n_ids long, data binary").write.parquet(path)

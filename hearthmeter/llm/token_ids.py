@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import string
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import repeat
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -20,6 +23,8 @@ ENDS_PLAIN = "[0-9A-Za-zÀ-ÖØ-öø-ɏА-я]$"
 #: Words held before the memory of them is cleared.
 MOST_WORDS = 1 << 20
 BATCH = 400
+#: Seconds without a task after which a process drops its encoder.
+IDLE = 3.0
 
 
 def default_tokenizer() -> str:
@@ -133,13 +138,28 @@ class WordEncoder:
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def shared_encoder(path: str, job: str) -> WordEncoder:
+@contextmanager
+def shared_encoder(path: str, job: str) -> Iterator[WordEncoder]:
     """One encoder for all tasks of a job in this Python process; another job starts without its words.
 
     Each task gets its own copy of this module's functions, so the encoder is
-    held where all of them find it: in a module made for it in the process.
+    held where all of them find it: in a module made for it in the process. The
+    process outlives the job, so the encoder goes once no task has used it for
+    ``IDLE`` seconds, and leaves its memory to the jobs that follow.
     """
     held = vars(sys.modules.setdefault("word_encoder_of_process", ModuleType("word_encoder_of_process")))
-    if held.get("job") != (path, job):
-        held.update(job=(path, job), encoder=WordEncoder(path))
-    return held["encoder"]
+    leaving, (last, encoder) = held.get("leaving"), held.get("encoder", (None, None))
+    if leaving:
+        leaving.cancel()
+    if last != (path, job):
+        encoder = None  # frees the words of the last job first
+        held.clear()
+        encoder = WordEncoder(path)
+    held["encoder"] = (path, job), encoder
+    try:
+        yield encoder
+    finally:
+        pa.default_memory_pool().release_unused()
+        held["leaving"] = leaving = Timer(IDLE, held.clear)
+        leaving.daemon = True
+        leaving.start()
